@@ -14,8 +14,8 @@ def json_string_ascii(col: Column | str) -> Column:
     """A JSON string literal with ASCII-only output.
 
     Quotes and backslashes are escaped, the control characters BS, TAB, LF,
-    FF and CR use their short escapes, other characters below U+0020 and
-    all non-ASCII characters are written as lower-case ``\\uXXXX`` escapes
+    FF and CR use their short escapes; every other character outside the
+    printable ASCII range U+0020..U+007E is written as a lower-case ``\\uXXXX`` escape
     of their UTF-16 code units (so astral characters become surrogate
     pairs). This is the common "ensure ASCII" JSON style.
     """
@@ -30,7 +30,7 @@ def json_string_ascii(col: Column | str) -> Column:
                     else expr.when(u == code, F.lit(text)))
         return (
             expr.when(u < "0020", F.concat(F.lit("\\u"), u))
-            .when(u < "0080", F.chr(F.conv(u, 16, 10).cast("bigint")))
+            .when(u < "007f", F.chr(F.conv(u, 16, 10).cast("bigint")))
             .otherwise(F.concat(F.lit("\\u"), u))
         )
 
