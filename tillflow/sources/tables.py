@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -14,6 +16,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A path a file stream can watch for a table.
+
+    A table written by Spark is a folder and is watched as is. A table
+    stored as one local file is matched by a glob naming exactly that file,
+    since a stream source watches folders.
+    """
+    if "://" in path or os.path.isdir(path):
+        return path
+    folder, name = os.path.split(path)
+    return os.path.join(folder, f"[{name[0]}]{name[1:]}")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(base_dir, name))
