@@ -13,11 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TILL_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+TILL_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, TILL_TIME_PATTERN, group).cast("int")
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def _parts(text: Column) -> Column:
+    # Once the shape matches, splitting at '/', ' ' and ':' gives exactly
+    # [a, b, year, hour, minute]. One shape test and one split per row;
+    # both readings share them.
+    return F.split(text, "[/ :]", -1)
 
 
 def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column,
@@ -29,24 +36,25 @@ def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
+def _reading(col: Column | str, month_first: bool) -> Column:
+    text = _c(col)
+    p = _parts(text)
+
+    def n(i: int) -> Column:
+        return p[i].cast("int")
+
+    month, day = (n(0), n(1)) if month_first else (n(1), n(0))
+    return F.when(text.rlike(TILL_TIME_PATTERN), _make(n(2), month, day, n(3), n(4)))
+
+
 def parse_day_first(col: Column | str) -> Column:
     """Timestamp (NTZ) of a till time read day-first; null if not a real time."""
-    text = F.col(col) if isinstance(col, str) else col
-    shaped = text.rlike(TILL_TIME_PATTERN)
-    return F.when(
-        shaped,
-        _make(_part(text, 3), _part(text, 2), _part(text, 1), _part(text, 4), _part(text, 5)),
-    )
+    return _reading(col, month_first=False)
 
 
 def parse_month_first(col: Column | str) -> Column:
     """Timestamp (NTZ) of a till time read month-first; null if not real."""
-    text = F.col(col) if isinstance(col, str) else col
-    shaped = text.rlike(TILL_TIME_PATTERN)
-    return F.when(
-        shaped,
-        _make(_part(text, 3), _part(text, 1), _part(text, 2), _part(text, 4), _part(text, 5)),
-    )
+    return _reading(col, month_first=True)
 
 
 def parse_legacy(col: Column | str) -> Column:
@@ -64,7 +72,7 @@ STAGED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 def parse_staged_time(col: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a staged file as TIMESTAMP_NTZ, null if not real."""
-    text = F.col(col) if isinstance(col, str) else col
+    text = _c(col)
     shaped = text.rlike(STAGED_TIME_PATTERN)
 
     def num(a: int, n: int) -> Column:

@@ -45,22 +45,27 @@ def clean_sales(till_rows: DataFrame, legacy: bool = False) -> DataFrame:
     payment_method. With ``legacy`` the time is read month-first whenever
     that is a real date, as the legacy loader did, and a time is valid if
     either reading is real.
+
+    Missing-field checks are plain filters that reach the Parquet scan.
+    Parsing is a generator: each remaining line yields one sale or none.
+    The parse runs once per line, and the optimizer cannot move it below
+    an exchange that spreads the lines over the cluster's cores.
     """
-    base = drop_personal_data(till_rows)
-    parsed = base.select(
-        "upload_id", "line_no",
+    present = drop_personal_data(till_rows).where(~any_missing())
+    sale = F.struct(
         order_key("order_time", "branch_name").alias("order_id"),
-        "branch_name",
         _time(legacy).alias("order_time"),
-        "order_products",
         decimal_value("total_price", MONEY).alias("total_price"),
-        "payment_method",
-        any_missing().alias("_missing"),
-        is_decimal_text("total_price").alias("_total_ok"),
+        is_decimal_text("total_price").alias("total_ok"),
+    )
+    parsed = F.filter(F.array(sale), lambda s: s["order_time"].isNotNull() & s["total_ok"])
+    return present.select(
+        "upload_id", "line_no", "branch_name", "order_products", "payment_method",
+        F.inline(parsed),
+    ).select(
+        "upload_id", "line_no", "order_id", "branch_name", "order_time", "order_products",
+        "total_price", "payment_method",
     )
-    return parsed.where(
-        ~F.col("_missing") & F.col("order_time").isNotNull() & F.col("_total_ok")
-    ).drop("_missing", "_total_ok")
 
 
 def reject_reason(legacy: bool = False) -> Column:

@@ -29,9 +29,28 @@ def stream_path(path: str) -> str:
     return os.path.join(folder, f"[{name[0]}]{name[1:]}")
 
 
+# Tables whose rows carry the per-row work (parsing, hashing, exploding).
+FACT_TABLES = frozenset({"till_rows", "staged_files", "dw_basket", "dw_transactions"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer splits.
+
+    A fact table stored as one file with a single row group scans as one
+    task, which would serialise all per-row work. A scan with at least as
+    many splits as the default parallelism -- any table of real size on a
+    cluster -- is returned unchanged, so no shuffle is added there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table. Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 class Tables:
