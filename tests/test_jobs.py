@@ -37,8 +37,8 @@ def test_direct_load_replay_and_restart(spark, tiny_dir, tmp_path):
     wh2 = Warehouse(spark, other)
     wh2.seed({"dw_products": t.dw_products, "dw_basket": t.dw_basket, "dw_transactions": t.dw_transactions})
     held = {tg: wh2.held(tb, "load-1") for tg, tb in TARGET_TABLE.items()}
-    plan = incremental.direct_load_plan(t.till_rows, t.uploads, held)
-    wh2.write(plan["products"][1], "dw_products", "load-1")
+    _, appended = incremental.direct_load_plan(t.till_rows, t.uploads, held)
+    wh2.write(incremental.target_rows(appended, "products"), "dw_products", "load-1")
     jobs.run_direct_load(spark, tiny_dir, other, "load-1")
     assert {name: _rows(wh2.read(name)) for name in TARGET_TABLE.values()} == before
 

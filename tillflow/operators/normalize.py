@@ -17,7 +17,7 @@ of valid sales sharing the order key in the upload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.keys import product_key
@@ -141,3 +141,77 @@ def normalized_tables(till_rows: DataFrame, legacy: bool = True) -> dict[str, Da
 def warehouse_products(sales: DataFrame) -> DataFrame:
     """Products the warehouse can hold: names of at most 50 UTF-8 bytes."""
     return normalize_products(sales, max_name_bytes=MAX_TEXT_BYTES)
+
+
+def normalized_rows(sales: DataFrame, legacy: bool = True) -> DataFrame:
+    """All three datasets of every upload from one pass over the sales.
+
+    Each sale line yields one transaction row, and each of its priced items
+    one product row and one basket row (a single generator, with the product
+    key computed once per item). One aggregation then gives distinct
+    transactions (with their first line), distinct products (with their
+    price text) and basket units per order and product. The legacy
+    multiplier k -- valid sales per order key -- is a window sum over those
+    aggregated rows, which stay few per key even for a hot order key.
+
+    Columns: upload_id, data_type, product_id, product_name, product_price,
+    price_text, order_id, quantity, branch_name, order_time, total_price,
+    payment_method, first_line. Columns that do not apply are null.
+    """
+    units = sales.select(
+        "upload_id", "line_no", "order_id", "branch_name", "order_time", "total_price", "payment_method",
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), split_items("order_products"))).alias("item"),
+    )
+    price_text = item_price_text("item")
+    keyed = units.select(
+        "*",
+        product_key("item").alias("product_id"),
+        item_name("item").alias("product_name"),
+        price_text.alias("price_text"),
+        decimal_value(price_text, MONEY).alias("product_price"),
+        (price_text.isNotNull() & is_decimal_text(price_text)).alias("priced"),
+    ).where(F.col("item").isNull() | F.col("priced"))
+
+    none_s = F.lit(None).cast("string")
+    none_t = F.lit(None).cast("timestamp_ntz")
+    none_m = F.lit(None).cast(MONEY)
+
+    def row(dt: str, **cols) -> F.Column:
+        fields = {
+            "data_type": F.lit(dt), "product_id": none_s, "product_name": none_s,
+            "product_price": none_m, "order_id": none_s, "branch_name": none_s,
+            "order_time": none_t, "total_price": none_m, "payment_method": none_s,
+        }
+        fields.update(cols)
+        return F.struct(*[v.alias(k) for k, v in fields.items()])
+
+    tx = row("transactions", order_id=F.col("order_id"), branch_name=F.col("branch_name"),
+             order_time=F.col("order_time"), total_price=F.col("total_price"),
+             payment_method=F.col("payment_method"))
+    prod = row("products", product_id=F.col("product_id"), product_name=F.col("product_name"),
+               product_price=F.col("product_price"))
+    bask = row("baskets", order_id=F.col("order_id"), product_id=F.col("product_id"))
+    typed = keyed.select(
+        "upload_id", "line_no", "price_text",
+        F.inline(F.when(F.col("item").isNull(), F.array(tx)).otherwise(F.array(prod, bask))),
+    )
+    keys = ["upload_id", "data_type", "product_id", "product_name", "product_price", "order_id",
+            "branch_name", "order_time", "total_price", "payment_method"]
+    agg = typed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("line_no").alias("first_line"),
+        F.min("price_text").alias("price_text"),
+    )
+    if legacy:
+        k = F.sum(F.when(F.col("data_type") == "transactions", F.col("n"))).over(
+            Window.partitionBy("upload_id", "order_id"))
+        quantity = F.when(F.col("data_type") == "baskets", F.col("n") * k)
+    else:
+        quantity = F.when(F.col("data_type") == "baskets", F.col("n"))
+    return agg.select(
+        "upload_id", "data_type", "product_id", "product_name", "product_price",
+        F.when(F.col("data_type") == "products", F.col("price_text")).alias("price_text"),
+        "order_id", quantity.cast("int").alias("quantity"),
+        "branch_name", "order_time", "total_price", "payment_method",
+        F.when(F.col("data_type") == "transactions", F.col("first_line")).alias("first_line"),
+    )

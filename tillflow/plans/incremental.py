@@ -97,36 +97,98 @@ def new_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
         *TRANSACTION_COLUMNS)
 
 
-def direct_load_plan(till_rows: DataFrame, uploads: DataFrame, held: dict[str, DataFrame | None]
-                     ) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """(offered, appended) rows per target for the one-step load."""
-    offered = legacy_tables(till_rows)
-    return {name: (rows, appended_rows(rows, uploads, name, held.get(name)))
-            for name, rows in offered.items()}
-
-
-def load_counts(uploads: DataFrame, plan: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """One row per upload and target with rows offered and appended."""
+KEY_COLUMNS = ["target", "k1", "k2", "k3"]
+
+
+def offered_rows(till_rows: DataFrame) -> DataFrame:
+    """Every row the legacy normaliser offers, all targets in one frame.
+
+    ``target`` is products, basket or transactions; (k1, k2, k3) is the
+    target's match key (product id; order id, product id, quantity; order
+    id). Built from one pass over the sales (see
+    :func:`tillflow.operators.normalize.normalized_rows`); product names
+    over 50 UTF-8 bytes are left out, as the warehouse column cannot hold
+    them.
+    """
+    rows = normalize.normalized_rows(cleaning.clean_sales(till_rows, legacy=True), legacy=True)
+    dt = F.col("data_type")
+    too_long = F.coalesce((dt == "products") & (F.octet_length("product_name") > MAX_TEXT_BYTES), F.lit(False))
+    return rows.where(~too_long).select(
+        "*",
+        F.when(dt == "baskets", F.lit("basket")).otherwise(dt).alias("target"),
+        F.when(dt == "products", F.col("product_id")).otherwise(F.col("order_id")).alias("k1"),
+        F.when(dt == "baskets", F.col("product_id")).alias("k2"),
+        F.when(dt == "baskets", F.col("quantity").cast("string")).alias("k3"),
+    )
+
+
+def held_keys(products: DataFrame | None, basket: DataFrame | None,
+              transactions: DataFrame | None) -> DataFrame | None:
+    """Match keys the warehouse holds, in the (target, k1, k2, k3) form."""
+    none = F.lit(None).cast("string")
     parts = []
-    for name, (offered, appended) in plan.items():
-        o = offered.groupBy("upload_id").agg(F.count(F.lit(1)).alias("offered"))
-        a = appended.groupBy("upload_id").agg(F.count(F.lit(1)).alias("appended"))
-        parts.append(
-            uploads.select("upload_id").join(o, "upload_id", "left").join(a, "upload_id", "left")
-            .select("upload_id", F.lit(name).alias("target"),
-                    F.coalesce("offered", F.lit(0)).cast("bigint").alias("offered"),
-                    F.coalesce("appended", F.lit(0)).cast("bigint").alias("appended")))
+    if products is not None:
+        parts.append(products.select(F.lit("products").alias("target"), F.col("product_id").alias("k1"),
+                                     none.alias("k2"), none.alias("k3")))
+    if basket is not None:
+        parts.append(basket.select(F.lit("basket").alias("target"), F.col("order_id").alias("k1"),
+                                   F.col("product_id").alias("k2"),
+                                   F.col("quantity").cast("string").alias("k3")))
+    if transactions is not None:
+        parts.append(transactions.select(F.lit("transactions").alias("target"), F.col("order_id").alias("k1"),
+                                         none.alias("k2"), none.alias("k3")))
+    if not parts:
+        return None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def direct_load_plan(till_rows: DataFrame, uploads: DataFrame, held: dict[str, DataFrame | None]
+                     ) -> tuple[DataFrame, DataFrame]:
+    """(offered, appended) rows of the one-step load, all targets together.
+
+    One ordered insert-only evaluation covers the three targets, keyed by
+    (target, k1, k2, k3), so the sales are scanned and normalised once.
+    """
+    offered = offered_rows(till_rows)
+    keys = held_keys(held.get("products"), held.get("basket"), held.get("transactions"))
+    appended = first_batch_rows(with_arrival(offered, uploads), KEY_COLUMNS, "batch", keys).drop("batch")
+    return offered, appended
+
+
+TARGET_COLUMNS = {
+    "products": ["product_id", "product_name", "product_price"],
+    "basket": ["order_id", "product_id", "quantity"],
+    "transactions": ["branch_name", "order_id", "order_time", "total_price", "payment_method"],
+}
+
+
+def target_rows(rows: DataFrame, target: str) -> DataFrame:
+    """The rows of one target with that table's columns."""
+    return rows.where(F.col("target") == target).select("upload_id", *TARGET_COLUMNS[target])
+
+
+def load_counts(uploads: DataFrame, offered: DataFrame, appended: DataFrame) -> DataFrame:
+    """One row per upload and target with rows offered and appended."""
+    flagged = offered.select("upload_id", "target", F.lit(1).alias("o"), F.lit(0).alias("a")).unionByName(
+        appended.select("upload_id", "target", F.lit(0).alias("o"), F.lit(1).alias("a")))
+    counts = flagged.groupBy("upload_id", "target").agg(F.sum("o").alias("offered"), F.sum("a").alias("appended"))
+    grid = uploads.select("upload_id", F.explode(F.array(
+        F.lit("products"), F.lit("basket"), F.lit("transactions"))).alias("target"))
+    return grid.join(counts, ["upload_id", "target"], "left").select(
+        "upload_id", "target",
+        F.coalesce("offered", F.lit(0)).cast("bigint").alias("offered"),
+        F.coalesce("appended", F.lit(0)).cast("bigint").alias("appended"))
+
+
 def direct_load_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per upload and target, rows offered and appended by the one-step load."""
     t = Tables(spark, base_dir)
     held = {"products": t.dw_products, "basket": t.dw_basket, "transactions": t.dw_transactions}
-    return load_counts(t.uploads, direct_load_plan(t.till_rows, t.uploads, held))
+    offered, appended = direct_load_plan(t.till_rows, t.uploads, held)
+    return load_counts(t.uploads, offered, appended)
 
 
 # Reference SQL (DuckDB dialect).

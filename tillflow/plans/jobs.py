@@ -61,11 +61,13 @@ def run_direct_load(spark: SparkSession, base_dir: str, warehouse_root: str, loa
     wh = Warehouse(spark, warehouse_root)
     wh.seed({"dw_products": t.dw_products, "dw_basket": t.dw_basket, "dw_transactions": t.dw_transactions})
     held = {target: wh.held(table, load_id) for target, table in TARGET_TABLE.items()}
-    plan = incremental.direct_load_plan(t.till_rows, t.uploads, held)
+    offered, appended = incremental.direct_load_plan(t.till_rows, t.uploads, held)
+    # Materialise once, then write the three tables in load order.
+    appended = appended.checkpoint()
     for target in ("products", "basket", "transactions"):
-        wh.write(plan[target][1], TARGET_TABLE[target], load_id)
+        wh.write(incremental.target_rows(appended, target), TARGET_TABLE[target], load_id)
     _write_rejects(quarantine_rejects(spark, base_dir), f"{warehouse_root.rstrip('/')}/rejects", load_id)
-    return incremental.load_counts(t.uploads, plan)
+    return incremental.load_counts(t.uploads, offered, appended)
 
 
 def run_message_load(spark: SparkSession, base_dir: str, warehouse_root: str, load_id: str) -> DataFrame:
