@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import INTEGER_TEXT_PATTERN, SIGNED_DECIMAL_PATTERN
 from tillflow.functions.times import parse_staged_time
 from tillflow.schemas import MAX_TEXT_BYTES, STAGED_COLUMNS
-from tillflow.sources.staged import staged_records
+from tillflow.functions.text import csv_fields
+from tillflow.sources.staged import staged_lines, staged_records
 
 
 def _empty(c: str) -> Column:
@@ -111,3 +112,52 @@ def conform_types(staged_files: DataFrame) -> DataFrame:
             "bucket_key", "line_no", F.lit(dt).alias("data_type"),
             reason.isNull().alias("valid"), reason.alias("reason")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def loadable_all(staged_files: DataFrame) -> DataFrame:
+    """Loadable rows of every routed staged object in one pass.
+
+    Columns: bucket_key, line_no, data_type, target (products, basket,
+    transactions), the match key (k1, k2, k3) and the warehouse-typed
+    columns of all three tables (null where they do not apply).
+    """
+    lines = staged_lines(staged_files).withColumn("_v", csv_fields(F.col("line")))
+    dt = F.col("data_type")
+
+    def v(i: int) -> Column:
+        return F.try_element_at(F.col("_v"), F.lit(i))
+
+    named = lines.select(
+        "bucket_key", "line_no", "data_type",
+        F.when(dt == "products", v(1)).when(dt == "baskets", v(2)).alias("product_id"),
+        F.when(dt == "products", v(2)).alias("product_name"),
+        F.when(dt == "products", v(3)).alias("product_price"),
+        F.when(dt == "baskets", v(1)).when(dt == "transactions", v(2)).alias("order_id"),
+        F.when(dt == "baskets", v(3)).alias("quantity"),
+        F.when(dt == "transactions", v(1)).alias("branch_name"),
+        F.when(dt == "transactions", v(3)).alias("order_time"),
+        F.when(dt == "transactions", v(4)).alias("total_price"),
+        F.when(dt == "transactions", v(5)).alias("payment_method"),
+    )
+    reason = (F.when(dt == "products", reject_reason("products"))
+              .when(dt == "baskets", reject_reason("baskets"))
+              .otherwise(reject_reason("transactions")))
+    ok = named.where(reason.isNull())
+
+    def nz(c: str) -> Column:
+        return F.when(F.col(c) != "", F.col(c))
+
+    quantity = nz("quantity").try_cast("int")
+    return ok.select(
+        "bucket_key", "line_no", "data_type",
+        F.when(dt == "baskets", F.lit("basket")).otherwise(dt).alias("target"),
+        F.when(dt == "products", F.col("product_id")).otherwise(F.col("order_id")).alias("k1"),
+        F.when(dt == "baskets", F.col("product_id")).alias("k2"),
+        F.when(dt == "baskets", quantity.cast("string")).alias("k3"),
+        "product_id", "product_name",
+        nz("product_price").try_cast("double").alias("product_price"),
+        "order_id", quantity.alias("quantity"), "branch_name",
+        parse_staged_time(nz("order_time")).alias("order_time"),
+        nz("total_price").try_cast("double").alias("total_price"),
+        nz("payment_method").alias("payment_method"),
+    )

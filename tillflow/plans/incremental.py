@@ -36,11 +36,16 @@ def with_arrival(rows: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def legacy_tables(till_rows: DataFrame) -> dict[str, DataFrame]:
-    """What the legacy normaliser offers per upload, by target table."""
+    """What the legacy normaliser offers per upload, by target table.
+
+    The basket view comes from the single-pass normaliser, so the legacy
+    multiplier needs no second scan of the sales.
+    """
     sales = cleaning.clean_sales(till_rows, legacy=True)
+    rows = normalize.normalized_rows(sales, legacy=True)
     return {
         "products": normalize.normalize_products(sales, max_name_bytes=MAX_TEXT_BYTES),
-        "basket": normalize.normalize_basket(sales, legacy=True),
+        "basket": rows.where(F.col("data_type") == "baskets").select(*BASKET_COLUMNS),
         "transactions": normalize.normalize_transactions(sales),
     }
 

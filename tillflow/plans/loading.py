@@ -16,7 +16,8 @@ from tillflow.functions.paths import route_key
 from tillflow.operators.dedupe import deliver_messages
 from tillflow.operators.first_wins import first_batch_rows
 from tillflow.operators.staged_rows import conform_types as conform
-from tillflow.operators.staged_rows import loadable
+from tillflow.operators.staged_rows import loadable, loadable_all
+from tillflow.plans.incremental import KEY_COLUMNS, held_keys
 from tillflow.schemas import MATCH_KEY, STAGED_COLUMNS, STAGED_HEADER
 from tillflow.sources.staged import scan_staged_csv as scan_staged
 from tillflow.sources.staged import split_lines
@@ -133,7 +134,9 @@ def message_loads(messages: DataFrame, staged_files: DataFrame, held: dict[str,
     """The load job's outcome.
 
     Returns ``summary`` (one row per delivered message) and, per target,
-    the appended rows with the message that appended them.
+    the appended rows with the message that appended them. The staged
+    objects of all three types are parsed in one pass and the ordered
+    insert-only rule runs once over (target, match key).
     """
     delivered = decoded_messages(deliver_messages(messages, window_seconds))
     counts = data_line_counts(staged_files).select("bucket_key", F.lit(True).alias("exists"), "rows")
@@ -144,17 +147,16 @@ def message_loads(messages: DataFrame, staged_files: DataFrame, held: dict[str,
     rejected = ~F.col("well_formed") | F.col("target").isNull() | F.col("exists").isNull()
     msgs = msgs.withColumn("rejected", rejected)
     accepted = msgs.where(~F.col("rejected")).select(
-        "message_id", "bucket_key", "target", F.struct("sent_at", "message_id").alias("batch"))
-    out: dict[str, DataFrame] = {}
-    appended_counts = []
-    for target in TARGET_NAMES:
-        dt = _TYPE_OF_TARGET[target]
-        rows = loadable(staged_files, dt).drop("bucket", "written_at")
-        cand = accepted.where(F.col("target") == target).join(rows, "bucket_key")
-        app = first_batch_rows(cand, MATCH_KEY[dt], "batch", held.get(dt))
-        out[target] = app.select("message_id", "bucket_key", *STAGED_COLUMNS[dt])
-        appended_counts.append(app.groupBy("message_id").agg(F.count(F.lit(1)).alias("n")))
-    appended = appended_counts[0].unionByName(appended_counts[1]).unionByName(appended_counts[2])
+        "message_id", "bucket_key", F.struct("sent_at", "message_id").alias("batch"))
+    cand = accepted.join(loadable_all(staged_files), "bucket_key")
+    keys = held_keys(held.get("products"), held.get("baskets"), held.get("transactions"))
+    app = first_batch_rows(cand, KEY_COLUMNS, "batch", keys)
+    out: dict[str, DataFrame] = {
+        target: app.where(F.col("target") == target).select(
+            "message_id", "bucket_key", *STAGED_COLUMNS[_TYPE_OF_TARGET[target]])
+        for target in TARGET_NAMES
+    }
+    appended = app.groupBy("message_id").agg(F.count(F.lit(1)).alias("n"))
     summary = msgs.join(appended, "message_id", "left").select(
         "message_id", "bucket_key", "target", "rejected",
         F.when(F.col("rejected"), F.lit(0)).otherwise(F.col("rows")).cast("bigint").alias("rows_read"),

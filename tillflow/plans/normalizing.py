@@ -111,9 +111,14 @@ def normalize_basket(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_basket_compat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-upload basket as the legacy loader built it (quantities times k)."""
+    """Per-upload basket as the legacy loader built it (quantities times k).
+
+    Taken from the single-pass normaliser, where k is a window over the
+    aggregated rows rather than a join back to a second scan.
+    """
     t = Tables(spark, base_dir)
-    return normalize.normalize_basket(cleaning.clean_sales(t.till_rows, legacy=True), legacy=True)
+    rows = normalize.normalized_rows(cleaning.clean_sales(t.till_rows, legacy=True), legacy=True)
+    return rows.where(F.col("data_type") == "baskets").select("upload_id", "order_id", "product_id", "quantity")
 
 
 def normalize_products(spark: SparkSession, base_dir: str) -> DataFrame:
