@@ -26,6 +26,44 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def batch_order(time_col: str, id_col: str) -> Column:
+    """A single sortable number for the order (time, id), smaller is earlier.
+
+    Microseconds since 1970 (zoneless) times 10^19 plus a non-negative id
+    fit exactly in DECIMAL(38,0), so ``min`` over it is a hash aggregate
+    rather than the sort-based aggregate a struct would need.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(time_col)).cast("decimal(38,0)")
+    return (micros * F.lit(str(10**19)).cast("decimal(38,0)") + F.col(id_col).cast("decimal(38,0)")).cast(
+        "decimal(38,0)")
+
+
+def flag_first_batch(
+    candidates: DataFrame,
+    key: list[str],
+    batch_col: str,
+    held: DataFrame | None = None,
+) -> DataFrame:
+    """``candidates`` with ``appended``: true for rows ordered insert-only
+    loading appends. Keys compare null-safely.
+
+    ``batch_col`` orders batches (smaller is earlier); ``held`` holds rows
+    already in the target, of which only the ``key`` columns are read.
+    Every candidate is kept, so one pass yields both offered and appended
+    counts.
+    """
+    first = candidates.groupBy(*key).agg(F.min(batch_col).alias("_first"))
+    if held is not None:
+        h = held.select(*key)
+        first = first.join(h, _null_safe(first, h, key), "left_anti")
+    first = first.select(*[F.col(k).alias(f"_f_{k}") for k in key], "_first")
+    cond = reduce(lambda a, b: a & b, [candidates[k].eqNullSafe(first[f"_f_{k}"]) for k in key]) & (
+        candidates[batch_col] == first["_first"])
+    joined = candidates.join(first, cond, "left")
+    return joined.select(*candidates.columns, F.col("_first").isNotNull().alias("appended"))
+
+
 def first_batch_rows(
     candidates: DataFrame,
     key: list[str],
@@ -34,10 +72,9 @@ def first_batch_rows(
 ) -> DataFrame:
     """Rows of ``candidates`` that ordered insert-only loading appends.
 
-    ``batch_order`` names a sortable column (a struct such as
-    (uploaded_at, upload_id)) that orders batches; smaller is earlier.
-    ``held`` holds rows already in the target; only its ``key`` columns are
-    read. Keys compare null-safely.
+    ``batch_order`` names a sortable column that orders batches; smaller is
+    earlier. ``held`` holds rows already in the target; only its ``key``
+    columns are read. Keys compare null-safely.
     """
     first = candidates.groupBy(*key).agg(F.min(batch_order).alias("_first"))
     if held is not None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import cleaning, normalize
-from tillflow.operators.first_wins import first_batch_rows
+from tillflow.operators.first_wins import batch_order, first_batch_rows, flag_first_batch
 from tillflow.plans.sales_sql import items_cte, valid_sales_cte
 from tillflow.schemas import MAX_TEXT_BYTES
 from tillflow.sources.tables import Tables
@@ -30,8 +30,8 @@ TARGET_KEYS = {
 
 
 def with_arrival(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Attach the batch order (uploaded_at, upload_id) as column ``batch``."""
-    order = uploads.select("upload_id", F.struct("uploaded_at", "upload_id").alias("batch"))
+    """Attach the batch order of (uploaded_at, upload_id) as column ``batch``."""
+    order = uploads.select("upload_id", batch_order("uploaded_at", "upload_id").alias("batch"))
     return rows.join(order, "upload_id")
 
 
@@ -150,14 +150,19 @@ def held_keys(products: DataFrame | None, basket: DataFrame | None,
     return out
 
 
-def direct_load_plan(till_rows: DataFrame, uploads: DataFrame, held: dict[str, DataFrame | None]
-                     ) -> tuple[DataFrame, DataFrame]:
+def direct_load_plan(till_rows: DataFrame, uploads: DataFrame, held: dict[str, DataFrame | None],
+                     keys_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """(offered, appended) rows of the one-step load, all targets together.
 
     One ordered insert-only evaluation covers the three targets, keyed by
     (target, k1, k2, k3), so the sales are scanned and normalised once.
+    With ``keys_only`` the rows carry just upload_id, target and the key:
+    every consumer then reads the same columns, and Spark reuses one
+    exchange of the normalised rows instead of recomputing them per branch.
     """
     offered = offered_rows(till_rows)
+    if keys_only:
+        offered = offered.select("upload_id", *KEY_COLUMNS)
     keys = held_keys(held.get("products"), held.get("basket"), held.get("transactions"))
     appended = first_batch_rows(with_arrival(offered, uploads), KEY_COLUMNS, "batch", keys).drop("batch")
     return offered, appended
@@ -189,11 +194,23 @@ def load_counts(uploads: DataFrame, offered: DataFrame, appended: DataFrame) ->
 
 
 def direct_load_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per upload and target, rows offered and appended by the one-step load."""
+    """Per upload and target, rows offered and appended by the one-step load.
+
+    The candidates are flagged rather than filtered, so offered and
+    appended are counted in one aggregation over one copy of them.
+    """
     t = Tables(spark, base_dir)
-    held = {"products": t.dw_products, "basket": t.dw_basket, "transactions": t.dw_transactions}
-    offered, appended = direct_load_plan(t.till_rows, t.uploads, held)
-    return load_counts(t.uploads, offered, appended)
+    offered = with_arrival(offered_rows(t.till_rows).select("upload_id", *KEY_COLUMNS), t.uploads)
+    keys = held_keys(t.dw_products, t.dw_basket, t.dw_transactions)
+    flagged = flag_first_batch(offered, KEY_COLUMNS, "batch", keys)
+    counts = flagged.groupBy("upload_id", "target").agg(
+        F.count(F.lit(1)).alias("offered"), F.sum(F.col("appended").cast("int")).alias("appended"))
+    grid = t.uploads.select("upload_id", F.explode(F.array(
+        F.lit("products"), F.lit("basket"), F.lit("transactions"))).alias("target"))
+    return grid.join(counts, ["upload_id", "target"], "left").select(
+        "upload_id", "target",
+        F.coalesce("offered", F.lit(0)).cast("bigint").alias("offered"),
+        F.coalesce("appended", F.lit(0)).cast("bigint").alias("appended"))
 
 
 # Reference SQL (DuckDB dialect).

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.json import parse_object, string_field
 from tillflow.functions.paths import route_key
 from tillflow.operators.dedupe import deliver_messages
-from tillflow.operators.first_wins import first_batch_rows
+from tillflow.operators.first_wins import batch_order, first_batch_rows
 from tillflow.operators.staged_rows import conform_types as conform
 from tillflow.operators.staged_rows import loadable, loadable_all
 from tillflow.plans.incremental import KEY_COLUMNS, held_keys
@@ -147,7 +147,7 @@ def message_loads(messages: DataFrame, staged_files: DataFrame, held: dict[str,
     rejected = ~F.col("well_formed") | F.col("target").isNull() | F.col("exists").isNull()
     msgs = msgs.withColumn("rejected", rejected)
     accepted = msgs.where(~F.col("rejected")).select(
-        "message_id", "bucket_key", F.struct("sent_at", "message_id").alias("batch"))
+        "message_id", "bucket_key", batch_order("sent_at", "message_id").alias("batch"))
     cand = accepted.join(loadable_all(staged_files), "bucket_key")
     keys = held_keys(held.get("products"), held.get("baskets"), held.get("transactions"))
     app = first_batch_rows(cand, KEY_COLUMNS, "batch", keys)

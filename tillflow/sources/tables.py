@@ -30,7 +30,7 @@ def stream_path(path: str) -> str:
 
 
 # Tables whose rows carry the per-row work (parsing, hashing, exploding).
-FACT_TABLES = frozenset({"till_rows", "staged_files", "dw_basket", "dw_transactions"})
+FACT_TABLES = frozenset({"till_rows", "staged_files"})
 
 
 def spread(df: DataFrame) -> DataFrame:
