@@ -9,8 +9,8 @@ row of that batch with the key.
 
 So the whole ordered sequence runs as one aggregation (the earliest batch
 per key, partially aggregated on the map side, so a hot key collapses
-early), one anti-join against the target's keys and one semi-join back to
-the candidates on (key, batch). No window sorts all rows of a key, and the
+early), an anti-join against the target's keys (after reducing the target
+to the offered keys) and a join back to the candidates on (key, batch). No window sorts all rows of a key, and the
 result is independent of how the batches are split over tasks.
 """
 
@@ -26,6 +26,20 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _drop_held(first: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
+    """Keys of ``first`` the target does not hold.
+
+    The target is first reduced to the keys this load offers (a semi-join
+    whose small side Spark broadcasts when its measured size allows), so an
+    incremental load reads the target's key columns once without shuffling
+    the whole table; the anti-join then runs on the reduced keys.
+    """
+    h = held.select(*key)
+    offered = first.select(*key)
+    relevant = h.join(offered, _null_safe(h, offered, key), "left_semi")
+    return first.join(relevant, _null_safe(first, relevant, key), "left_anti")
+
+
 def batch_order(time_col: str, id_col: str) -> Column:
     """A single sortable number for the order (time, id), smaller is earlier.
 
@@ -55,8 +69,7 @@ def flag_first_batch(
     """
     first = candidates.groupBy(*key).agg(F.min(batch_col).alias("_first"))
     if held is not None:
-        h = held.select(*key)
-        first = first.join(h, _null_safe(first, h, key), "left_anti")
+        first = _drop_held(first, held, key)
     first = first.select(*[F.col(k).alias(f"_f_{k}") for k in key], "_first")
     cond = reduce(lambda a, b: a & b, [candidates[k].eqNullSafe(first[f"_f_{k}"]) for k in key]) & (
         candidates[batch_col] == first["_first"])
@@ -78,7 +91,6 @@ def first_batch_rows(
     """
     first = candidates.groupBy(*key).agg(F.min(batch_order).alias("_first"))
     if held is not None:
-        h = held.select(*key)
-        first = first.join(h, _null_safe(first, h, key), "left_anti")
+        first = _drop_held(first, held, key)
     cond = _null_safe(candidates, first, key) & (candidates[batch_order] == first["_first"])
     return candidates.join(first, cond, "left_semi")
