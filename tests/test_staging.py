@@ -80,3 +80,9 @@ def test_transactions_file_keeps_first_line_order(spark, small_dir):
     heads = pdf[pdf.line_no == 1]["line"].unique().tolist()
     assert heads == ["branch_name,order_id,order_time,total_price,payment_method"]
     assert os.path.isdir(small_dir) and isinstance(pdf, pd.DataFrame)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_write_staged_csv_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(S.write_staged_csv(spark, base), base, S.WRITE_STAGED_CSV_SQL)

@@ -86,3 +86,9 @@ def test_message_stream_equals_batch_load_across_batches_and_restart(spark, tiny
         os.link(p, os.path.join(src, os.path.basename(p)))
     got = message_stream.run_message_loads(spark, src, tables.staged_files, held, out, ckpt, files_per_batch=1)
     _same(got, loading.load_staged_messages(spark, tiny_dir))
+
+
+def test_branch_revenue_stream_matches_sql(spark, small_dir):
+    from tests.compare import assert_same
+    from tillflow.plans.streams import STREAM_BRANCH_REVENUE_SQL, stream_branch_revenue
+    assert_same(stream_branch_revenue(spark, small_dir), small_dir, STREAM_BRANCH_REVENUE_SQL)
