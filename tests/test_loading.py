@@ -113,3 +113,15 @@ def test_load_staged_messages_equals_sequential_run(spark, request, which):
     got = {r["message_id"]: (r["bucket_key"], r["target"], r["rejected"], r["rows_read"], r["rows_appended"])
            for r in L.load_staged_messages(spark, base).collect()}
     assert {k: tuple(norm(x) for x in v) for k, v in got.items()} == want
+
+
+def test_csv_fields_match_python_csv(spark):
+    import csv
+
+    from tillflow.functions.text import csv_fields
+    lines = ["a,,b", ",", "", 'a,"b,c",d', '"x""y",z', "a,b,", ",,", '"",""', 'a"b,c', "x, y",
+             '"é,ü",ß', ' "q" ,r']
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "l string").select(
+        csv_fields("l")).collect()]
+    want = [next(csv.reader([x])) if x else [""] for x in lines]
+    assert got == want

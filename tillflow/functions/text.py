@@ -94,18 +94,18 @@ def csv_line(*cols: Column | str) -> Column:
     return F.concat_ws(",", *[csv_field(c) for c in cols])
 
 
-# One CSV field: a quoted field with doubled quotes inside, or an unquoted
-# run without commas. Each match starts at the line start or after a comma.
-_CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field separator: a comma followed by an even number of double quotes up
+# to the end of the line, i.e. a comma outside any quoted field.
+_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def csv_fields(col: Column | str) -> Column:
     """Split one CSV line into its field values (array of strings).
 
     A field wrapped in double quotes is unquoted and its doubled quotes
-    become one; an empty field is an empty string.
+    become one; an empty field is an empty string, trailing ones included.
     """
-    raw = F.regexp_extract_all(_c(col), F.lit(_CSV_FIELD_PATTERN), 1)
+    raw = F.split(_c(col), _CSV_SEPARATOR, -1)
     return F.transform(
         raw,
         lambda f: F.when(
