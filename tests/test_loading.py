@@ -125,3 +125,22 @@ def test_csv_fields_match_python_csv(spark):
         csv_fields("l")).collect()]
     want = [next(csv.reader([x])) if x else [""] for x in lines]
     assert got == want
+
+
+def test_raw_csv_files_read_with_fixed_schema(spark, tmp_path):
+    from tillflow.sources.raw_sales import read_raw_files
+    # Made-up till export: a quoted basket, a name with doubled quotes, a short row.
+    text = (
+        '25/08/2021 09:00,Northgate,"Test ""A"" Person","Tea - 1.50, Mocha - Mint - 3.00",4.5,CARD,TEST-1\n'
+        '25/08/2021 09:05,Northgate,Test B,Tea - 1.50,1.5,CASH,\n'
+        '25/08/2021 09:10,Northgate,Test C,Tea - 1.50,1.5,CASH\n'
+    )
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "northgate.csv").write_text(text, encoding="utf-8")
+    rows = read_raw_files(spark, str(folder)).orderBy("order_time").collect()
+    assert len(rows) == 3
+    assert rows[0]["customer_name"] == 'Test "A" Person'
+    assert rows[0]["order_products"] == "Tea - 1.50, Mocha - Mint - 3.00"
+    assert rows[0]["total_price"] == "4.5" and rows[0]["source_file"] == "northgate.csv"
+    assert rows[1]["card_number"] is None and rows[2]["card_number"] is None
