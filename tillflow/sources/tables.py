@@ -41,10 +41,13 @@ def spread(df: DataFrame) -> DataFrame:
     many splits as the default parallelism -- any table of real size on a
     cluster -- is returned unchanged, so no shuffle is added there.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
