@@ -55,7 +55,8 @@ def frequent_itemsets(spark: SparkSession, base_dir: str, min_support: float = 0
     """
     checkpoint_root(spark)
     basket = Tables(spark, base_dir).dw_basket
-    comps = basket_compositions(basket)
+    # Compositions feed the order count, level 1 and the index: compute once.
+    comps = basket_compositions(basket).checkpoint()
     n_orders = comps.select(F.sum("orders")).first()[0] or 0
     threshold = min_support * n_orders
     singles = comps.select(F.explode("items").alias("p"), "orders").groupBy("p").agg(
