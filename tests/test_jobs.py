@@ -87,3 +87,16 @@ def test_staging_archives_first_and_keeps_personal_data_in_the_archive_only(spar
     assert queue.where(F.col("run_id") == "run-1").count() == 3 * t.uploads.count()
     rejects = spark.read.parquet(os.path.join(out, "rejects"))
     assert "customer_name" not in rejects.columns and "card_number" not in rejects.columns
+
+
+def test_staged_load_appends_each_object_once(spark, tiny_dir, tmp_path):
+    wh_root = str(tmp_path / "wh")
+    first = jobs.run_staged_load(spark, tiny_dir, wh_root, "s-1")
+    want = sum(job(spark, tiny_dir).count() for job in (loading.load_products, loading.load_basket,
+                                                        loading.load_transactions))
+    assert (first.agg(F.sum("appended")).first()[0] or 0) == want
+    wh = Warehouse(spark, wh_root)
+    before = {name: _rows(wh.read(name)) for name in TARGET_TABLE.values()}
+    again = jobs.run_staged_load(spark, tiny_dir, wh_root, "s-2")
+    assert (again.agg(F.sum("appended")).first()[0] or 0) == 0
+    assert {name: _rows(wh.read(name)) for name in TARGET_TABLE.values()} == before

@@ -101,6 +101,32 @@ def run_message_load(spark: SparkSession, base_dir: str, warehouse_root: str, lo
     return summary
 
 
+def run_staged_load(spark: SparkSession, base_dir: str, warehouse_root: str, load_id: str) -> DataFrame:
+    """Apply every staged object, in (written_at, bucket_key) order, to the
+    warehouse under ``warehouse_root``: products, then basket, then
+    transactions. Unloadable rows go to ``rejects/`` with a reason.
+
+    Returns the appended rows counted per object. Same idempotence as
+    :func:`run_direct_load`.
+    """
+    checkpoint_root(spark)
+    t = Tables(spark, base_dir)
+    wh = Warehouse(spark, warehouse_root)
+    wh.seed({"dw_products": t.dw_products, "dw_basket": t.dw_basket, "dw_transactions": t.dw_transactions})
+    counts = []
+    for dt, table in (("products", "dw_products"), ("baskets", "dw_basket"), ("transactions", "dw_transactions")):
+        appended = loading.staged_appends(t.staged_files, wh.held(table, load_id), dt).checkpoint()
+        wh.write(appended, table, load_id)
+        counts.append(appended.groupBy("bucket_key").agg(F.count(F.lit(1)).alias("appended"))
+                      .withColumn("data_type", F.lit(dt)))
+    bad_rows = [staged_rows(t.staged_files, dt).where(F.col("reason").isNotNull()).select(
+        F.lit("row").alias("kind"), F.lit(None).cast("string").alias("ref"), "bucket_key", "line_no", "reason")
+        for dt in ("products", "baskets", "transactions")]
+    _write_rejects(bad_rows[0].unionByName(bad_rows[1]).unionByName(bad_rows[2]),
+                   f"{warehouse_root.rstrip('/')}/rejects", load_id)
+    return counts[0].unionByName(counts[1]).unionByName(counts[2]).select("bucket_key", "data_type", "appended")
+
+
 def warehouse_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
     wh = Warehouse(spark, warehouse_root)
     return {name: wh.read(name) for name in ("dw_products", "dw_basket", "dw_transactions")}
