@@ -50,9 +50,10 @@ def run_message_loads(
         tables.create(name, schema)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        msgs = batch.select("message_id", "sent_at", "body")
+        msgs = batch.select("message_id", "sent_at", "body").persist()
         start = msgs.agg(F.min("sent_at")).first()[0]
         if start is None:
+            msgs.unpersist()
             return
         # Dedup state: deliveries of earlier epochs within the window.
         recent = tables.before("delivered", epoch).where(
@@ -71,6 +72,7 @@ def run_message_loads(
         for target in ("products", "basket", "transactions"):
             tables.write(out[target], target, epoch)
         tables.write(out["summary"], "summary", epoch)
+        msgs.unpersist()
 
     query = (
         spark.readStream.schema(MESSAGES_SCHEMA)
