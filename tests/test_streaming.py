@@ -59,10 +59,16 @@ def test_upload_stream_equals_batch_load_across_batches_and_restart(spark, tiny_
 
 
 def test_branch_revenue_stream_counts_each_sale_once(spark, tiny_dir, tables, tmp_path):
-    src = str(tmp_path / "uploads")
-    _split(tables.uploads, ["uploaded_at", "upload_id"], 3, src)
+    src = str(tmp_path / "lines")
+    ordered = tables.till_rows.join(tables.uploads.select("upload_id", "uploaded_at"), "upload_id")
+    paths = _split(ordered, ["uploaded_at", "upload_id", "line_no"], 3, str(tmp_path / "staging"))
+    os.makedirs(src)
+    import pyarrow.parquet as pq
+    for p in paths:
+        table = pq.read_table(p).drop(["uploaded_at"])
+        pq.write_table(table, os.path.join(src, os.path.basename(p)))
     got = upload_stream.run_branch_revenue(
-        spark, src, tables.till_rows, str(tmp_path / "out"), str(tmp_path / "ckpt"), files_per_batch=1)
+        spark, src, str(tmp_path / "out"), str(tmp_path / "ckpt"), files_per_batch=1)
     from tillflow.operators import cleaning
     from tillflow.operators.normalize import TRANSACTION_COLUMNS
     sales = cleaning.clean_sales(tables.till_rows).select(*TRANSACTION_COLUMNS).distinct()
