@@ -100,3 +100,32 @@ def test_staged_load_appends_each_object_once(spark, tiny_dir, tmp_path):
     again = jobs.run_staged_load(spark, tiny_dir, wh_root, "s-2")
     assert (again.agg(F.sum("appended")).first()[0] or 0) == 0
     assert {name: _rows(wh.read(name)) for name in TARGET_TABLE.values()} == before
+
+
+def test_staged_objects_round_trip_through_storage(spark, tiny_dir, tmp_path):
+    from tillflow.sources.staged import read_staged_files
+    from tillflow.sources.warehouse import write_staged_objects
+    lines = staging.write_staged_csv(spark, tiny_dir)
+    root = str(tmp_path / "staged")
+    write_staged_objects(lines, root)
+    objects = read_staged_files(spark, root)
+    rows = {r["bucket_key"]: r["rows"] for r in loading.data_line_counts(objects).collect()}
+    published = {r["bucket_key"]: r["rows"] for r in staging.publish_datasets(spark, tiny_dir).collect()}
+    assert rows == published
+    text = objects.where(F.col("bucket_key").endswith("_transactions.csv")).first()["content"]
+    assert text.startswith("branch_name,order_id,order_time,total_price,payment_method\r\n")
+
+
+def test_binary_archive_keeps_each_file_version_once(spark, tmp_path):
+    from tillflow.sources.warehouse import archive_raw_files
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    # Made-up raw file contents.
+    (raw / "a.csv").write_bytes(b"13/03/2022 08:00,Northgate,Test,Tea - 1.50,1.5,CASH,\n")
+    (raw / "b.csv").write_bytes(b"13/03/2022 09:00,Northgate,Test,Tea - 1.50,1.5,CARD,TEST-1\n")
+    archive = str(tmp_path / "archive")
+    assert archive_raw_files(spark, str(raw), archive).count() == 2
+    assert archive_raw_files(spark, str(raw), archive).count() == 0
+    (raw / "a.csv").write_bytes(b"13/03/2022 08:00,Northgate,Test,Tea - 1.50,1.6,CASH,\n")
+    assert archive_raw_files(spark, str(raw), archive).count() == 1
+    assert spark.read.parquet(archive).count() == 3

@@ -96,3 +96,35 @@ def staged_records(staged_files: DataFrame, data_type: str | None = None) -> Dat
 def scan_staged_csv(staged_files: DataFrame) -> DataFrame:
     """Staged data lines as (bucket_key, line_no, data_type, fields map)."""
     return staged_records(staged_files)
+
+
+def read_staged_files(spark, path: str, root: str | None = None) -> DataFrame:
+    """Staged CSV objects in storage as (bucket_key, bucket, written_at, content).
+
+    Each file is read whole (one row per object, the text untouched, CRLF
+    kept), so every staged job runs on objects in a bucket as it does on
+    the ``staged_files`` table. ``bucket_key`` is the path below ``root``
+    (default ``path``); files written by :func:`write_staged_objects` sit
+    in ``bucket_key=<key>`` folders, and the key is taken from that folder.
+    """
+    base = (root or path).rstrip("/")
+    df = spark.read.text(path, wholetext=True)
+    # The file path is a URI (escaped once) of a folder whose name Spark
+    # escaped once more when it wrote the partition: decode twice.
+    file_path = F.url_decode(F.col("_metadata.file_path"))
+    folder_key = F.regexp_extract(file_path, r"bucket_key=([^/]*)/[^/]*$", 1)
+    relative = F.regexp_replace(file_path, "^(file:)?" + _escape(base) + "/?", "")
+    key = F.when(folder_key != "", F.url_decode(folder_key)).otherwise(relative)
+    return df.select(
+        key.alias("bucket_key"),
+        F.lit(base).alias("bucket"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def _escape(text: str) -> str:
+    out = []
+    for ch in text:
+        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
+    return "".join(out)

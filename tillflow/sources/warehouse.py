@@ -140,3 +140,24 @@ def jdbc_append(
     new = rows.join(held, key, "left_anti").select(*rows.columns)
     new.coalesce(partitions).write.jdbc(url, table, mode="append", properties={**props, "batchsize": "1000"})
     return new
+
+
+def archive_raw_files(spark: SparkSession, path: str, archive_path: str) -> DataFrame:
+    """Keep an unchanged binary copy of every raw file under ``path``.
+
+    Files are read with the ``binaryFile`` source and identified by path and
+    SHA-256 of their bytes; a file is appended only if the archive holds no
+    entry with the same path and digest, so re-running adds nothing and a
+    corrected upload to the same path is kept as a new version. Returns the
+    entries archived by this call.
+    """
+    files = spark.read.format("binaryFile").load(path).select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "length",
+        F.sha2("content", 256).alias("digest"), "content")
+    if _exists(spark, archive_path):
+        known = spark.read.parquet(archive_path).select("path", "digest")
+        files = files.join(known, ["path", "digest"], "left_anti")
+    checkpoint_root(spark)
+    new = files.checkpoint()
+    new.write.mode("append").parquet(archive_path)
+    return new.drop("content")
