@@ -129,3 +129,18 @@ def test_binary_archive_keeps_each_file_version_once(spark, tmp_path):
     (raw / "a.csv").write_bytes(b"13/03/2022 08:00,Northgate,Test,Tea - 1.50,1.6,CASH,\n")
     assert archive_raw_files(spark, str(raw), archive).count() == 1
     assert spark.read.parquet(archive).count() == 3
+
+
+def test_command_line_runner_writes_a_job_result(spark, tiny_dir, tmp_path):
+    from tillflow.__main__ import jobs as available
+    from tillflow.__main__ import main
+    assert {"best_branches", "clean_sales", "direct_load_uploads"} <= set(available())
+    out = str(tmp_path / "best")
+    main(["best_branches", tiny_dir, out])
+    back = spark.read.parquet(out)
+    assert back.count() == dashboards_best(spark, tiny_dir).count()
+
+
+def dashboards_best(spark, base):
+    from tillflow.plans.dashboards import best_branches
+    return best_branches(spark, base)
