@@ -144,3 +144,38 @@ def test_raw_csv_files_read_with_fixed_schema(spark, tmp_path):
     assert rows[0]["order_products"] == "Tea - 1.50, Mocha - Mint - 3.00"
     assert rows[0]["total_price"] == "4.5" and rows[0]["source_file"] == "northgate.csv"
     assert rows[1]["card_number"] is None and rows[2]["card_number"] is None
+
+
+def _py_conform(dt, v):
+    def empty(x):
+        return x is None or x == ""
+
+    def short(x):
+        return x is None or len(x.encode("utf-8")) <= 50
+
+    texts = {"products": [0, 1], "baskets": [0, 1], "transactions": [0, 1, 4]}[dt]
+    ids = {"products": [0], "baskets": [0, 1], "transactions": [0, 1]}[dt]
+    if any(empty(v[i]) for i in ids) or not all(short(v[i]) for i in texts):
+        return False
+    if dt == "products":
+        return empty(v[2]) or bool(model.NUM.match(v[2]))
+    if dt == "baskets":
+        return empty(v[2]) or (bool(model.INT.match(v[2])) and abs(int(v[2])) < 2**31)
+    return (empty(v[2]) or model._real_time(v[2])) and (empty(v[3]) or bool(model.NUM.match(v[3])))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_conform_types_matches_python_rules(spark, request, which):
+    base = request.getfixturevalue(which)
+    staged = _pd(base, "staged_files")
+    want = {}
+    for key, content in zip(staged["bucket_key"], staged["content"]):
+        dt = model.route(key)
+        if dt is None:
+            continue
+        for line_no, vals in model.data_rows(key, content):
+            want[(key, line_no)] = (dt, _py_conform(dt, vals))
+    got = {(r["bucket_key"], r["line_no"]): (r["data_type"], r["valid"])
+           for r in L.conform_types(spark, base).collect()}
+    assert got == want
+    assert all((r["reason"] is None) == r["valid"] for r in L.conform_types(spark, base).collect())
