@@ -64,21 +64,40 @@ def flag_first_batch(
     return joined.select(*candidates.columns, F.col("_first").isNotNull().alias("appended"))
 
 
+def _reduced_held(first: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
+    """The held keys that this load offers: a semi-join of the target's key
+    columns with the (materialised) offered keys. When the offered keys are
+    few, Spark broadcasts them and the target is read once without a
+    shuffle."""
+    h = held.select(*key)
+    offered = first.select(*key)
+    return h.join(offered, _null_safe(h, offered, key), "left_semi")
+
+
 def first_batch_rows(
     candidates: DataFrame,
     key: list[str],
     batch_order: str,
     held: DataFrame | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Rows of ``candidates`` that ordered insert-only loading appends.
 
     ``batch_order`` names a sortable column that orders batches; smaller is
     earlier. ``held`` holds rows already in the target; only its ``key``
     columns are read. Keys compare null-safely.
+
+    With ``materialize`` (for jobs that write the result), the earliest
+    batch per key is checkpointed and the target is first reduced to the
+    offered keys, so an incremental load against a large warehouse does not
+    shuffle the whole target. Pass checkpointed ``candidates`` as well, so
+    they are not computed twice.
     """
     first = candidates.groupBy(*key).agg(F.min(batch_order).alias("_first"))
+    if materialize:
+        first = first.checkpoint()
     if held is not None:
-        h = held.select(*key)
+        h = _reduced_held(first, held, key) if materialize else held.select(*key)
         first = first.join(h, _null_safe(first, h, key), "left_anti")
     cond = _null_safe(candidates, first, key) & (candidates[batch_order] == first["_first"])
     return candidates.join(first, cond, "left_semi")

@@ -150,16 +150,23 @@ def held_keys(products: DataFrame | None, basket: DataFrame | None,
     return out
 
 
-def direct_load_plan(till_rows: DataFrame, uploads: DataFrame, held: dict[str, DataFrame | None]
-                     ) -> tuple[DataFrame, DataFrame]:
+def direct_load_plan(till_rows: DataFrame, uploads: DataFrame, held: dict[str, DataFrame | None],
+                     materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(offered, appended) rows of the one-step load, all targets together.
 
     One ordered insert-only evaluation covers the three targets, keyed by
     (target, k1, k2, k3), so the sales are scanned and normalised once.
+    With ``materialize`` (jobs that write the result) the offered rows are
+    checkpointed once and the warehouse is reduced to the offered keys
+    before the anti-join.
     """
     offered = offered_rows(till_rows)
+    candidates = with_arrival(offered, uploads)
+    if materialize:
+        candidates = candidates.checkpoint()
+        offered = candidates.drop("batch")
     keys = held_keys(held.get("products"), held.get("basket"), held.get("transactions"))
-    appended = first_batch_rows(with_arrival(offered, uploads), KEY_COLUMNS, "batch", keys).drop("batch")
+    appended = first_batch_rows(candidates, KEY_COLUMNS, "batch", keys, materialize=materialize).drop("batch")
     return offered, appended
 
 

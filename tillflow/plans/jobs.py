@@ -64,7 +64,7 @@ def run_direct_load(spark: SparkSession, base_dir: str, warehouse_root: str, loa
     wh = Warehouse(spark, warehouse_root)
     wh.seed({"dw_products": t.dw_products, "dw_basket": t.dw_basket, "dw_transactions": t.dw_transactions})
     held = {target: wh.held(table, load_id) for target, table in TARGET_TABLE.items()}
-    offered, appended = incremental.direct_load_plan(t.till_rows, t.uploads, held)
+    offered, appended = incremental.direct_load_plan(t.till_rows, t.uploads, held, materialize=True)
     # Materialise once, then write the three tables in load order.
     appended = appended.checkpoint()
     for target in ("products", "basket", "transactions"):
