@@ -85,7 +85,7 @@ def run_message_load(spark: SparkSession, base_dir: str, warehouse_root: str, lo
     wh.seed({"dw_products": t.dw_products, "dw_basket": t.dw_basket, "dw_transactions": t.dw_transactions})
     held = {dt: wh.held(TARGET_TABLE[target], load_id) for target, dt in
             [("products", "products"), ("basket", "baskets"), ("transactions", "transactions")]}
-    out = loading.message_loads(t.load_messages, t.staged_files, held)
+    out = loading.message_loads(t.load_messages, t.staged_files, held, materialize=True)
     for target in ("products", "basket", "transactions"):
         wh.write(out[target], TARGET_TABLE[target], load_id)
     summary = out["summary"].checkpoint()

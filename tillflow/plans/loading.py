@@ -130,7 +130,7 @@ _TYPE_OF_TARGET = {"products": "products", "basket": "baskets", "transactions":
 
 
 def message_loads(messages: DataFrame, staged_files: DataFrame, held: dict[str, DataFrame],
-                  window_seconds: int = 300) -> dict[str, DataFrame]:
+                  window_seconds: int = 300, materialize: bool = False) -> dict[str, DataFrame]:
     """The load job's outcome.
 
     Returns ``summary`` (one row per delivered message) and, per target,
@@ -149,8 +149,11 @@ def message_loads(messages: DataFrame, staged_files: DataFrame, held: dict[str,
     accepted = msgs.where(~F.col("rejected")).select(
         "message_id", "bucket_key", batch_order("sent_at", "message_id").alias("batch"))
     cand = accepted.join(loadable_all(staged_files), "bucket_key")
+    if materialize:
+        # Jobs that write the result read the candidates several times.
+        cand = cand.checkpoint()
     keys = held_keys(held.get("products"), held.get("baskets"), held.get("transactions"))
-    app = first_batch_rows(cand, KEY_COLUMNS, "batch", keys)
+    app = first_batch_rows(cand, KEY_COLUMNS, "batch", keys, materialize=materialize)
     out: dict[str, DataFrame] = {
         target: app.where(F.col("target") == target).select(
             "message_id", "bucket_key", *STAGED_COLUMNS[_TYPE_OF_TARGET[target]])

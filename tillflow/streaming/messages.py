@@ -68,7 +68,7 @@ def run_message_loads(
             keys = STAGED_COLUMNS[dt]
             held[dt] = warehouse[dt].select(*keys).unionByName(tables.before(target, epoch).select(*keys))
         out = message_loads(delivered.withColumn("group_id", F.lit(None).cast("string")),
-                            staged_files, held, window_seconds)
+                            staged_files, held, window_seconds, materialize=True)
         for target in ("products", "basket", "transactions"):
             tables.write(out[target], target, epoch)
         tables.write(out["summary"], "summary", epoch)
