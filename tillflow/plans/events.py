@@ -23,9 +23,14 @@ def event_upload_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = Tables(spark, base_dir)
     recs = arrival_records(t.upload_events)
+    # Truncate to milliseconds by arithmetic on zoneless microseconds, so no
+    # session time zone (or daylight-saving gap) can shift the value.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("uploaded_at"))
+    millis = F.floor(micros / F.lit(1000)) * F.lit(1000)
     ups = t.uploads.select(
         F.col("upload_id"), F.col("bucket"), F.col("object_key"),
-        F.date_trunc("millisecond", "uploaded_at").cast("timestamp_ntz").alias("event_time"))
+        F.timestamp_add("MICROSECOND", millis, epoch).alias("event_time"))
     matched = recs.join(ups, ["bucket", "object_key", "event_time"], "left")
     return matched.groupBy("event_id", "record_no").agg(F.min("upload_id").alias("upload_id"))
 
