@@ -179,3 +179,21 @@ def test_conform_types_matches_python_rules(spark, request, which):
            for r in L.conform_types(spark, base).collect()}
     assert got == want
     assert all((r["reason"] is None) == r["valid"] for r in L.conform_types(spark, base).collect())
+
+
+def test_event_times_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tillflow.sources.events import utc_wall_time
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        texts = ["2022-03-27T01:30:00.000Z", "2022-07-01T10:00:00+01:00", "2022-07-01T10:00:00", "nonsense"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in df.select(utc_wall_time(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2022, 3, 27, 1, 30), dt.datetime(2022, 7, 1, 9, 0),
+                   dt.datetime(2022, 7, 1, 10, 0), None]

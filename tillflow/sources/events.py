@@ -19,7 +19,9 @@ def utc_wall_time(text: Column) -> Column:
     The instant is taken as microseconds since the epoch and added to the
     zoneless epoch, so the session time zone never enters the result.
     """
-    instant = F.try_to_timestamp(text)
+    # A text without a zone designator is a UTC time, never a session-zone one.
+    zoned = F.when(text.rlike(r"(Z|z|[+-]\d{2}(:?\d{2})?)$"), text).otherwise(F.concat(text, F.lit("Z")))
+    instant = F.try_to_timestamp(zoned)
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
