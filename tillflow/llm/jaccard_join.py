@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import components
-from tillflow.llm.words import mix, shingle_sets
+from tillflow.llm.words import mix, shingle_sets, slices
 from tillflow.session import work_folder
 from tillflow.sources.tables import read_table
 
@@ -46,7 +46,6 @@ BLOCK_NODES = 2048
 BITMAP = 1024
 #: Global orders by hash besides the one by frequency.
 HASH_ORDERS = 2
-TEXTS = 1000
 
 _SCAN = "doc_id long, n_shingles int, node long, token long, weight long"
 _SENT = "bucket long, nodes binary, sizes binary, counts binary, tokens binary, frequent boolean"
@@ -60,8 +59,7 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for at in range(0, batch.num_rows, TEXTS):
-        part = batch.slice(at, TEXTS)
+    for part in slices(batch):
         yield part, shingle_sets(part.column("text"), size)
 
 

@@ -7,6 +7,8 @@ rows. Null texts count as empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -51,31 +53,56 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def slices(batch: pa.RecordBatch, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``most`` bytes of text, which bounds the
+    memory of work on their bytes. A longer text is a slice of its own."""
+    sizes = batch.column("text").cast(pa.large_string()).fill_null("")
+    ends = np.cumsum(np.diff(text_bytes(sizes)[1]))
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def powers(n: int, step: np.uint64 = STEP) -> np.ndarray:
     out = np.full(max(n, 1), step, dtype=np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word after lower-casing A-Z, and for each text the
-    number of its first word (one more number ends the last text)."""
-    folded = FOLD[data]
+def run_hashes(data: np.ndarray, begins: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each run of bytes. Runs follow each other from ``begins[0]``
+    to the end of ``data``; bytes where ``counts`` is false are left out."""
+    if not len(begins):
+        return np.zeros(0, np.uint64)
+    place = np.arange(begins[0], len(data)) - np.repeat(begins, np.diff(np.append(begins, len(data))))
+    data = data[begins[0]:]
+    if counts is not None:
+        place[~counts[begins[0]:]] = 0
+    codes = BYTE_CODE[data] * powers(int(place.max()) + 1)[place]
+    if counts is not None:
+        codes[~counts[begins[0]:]] = 0
+    return mix(np.add.reduceat(codes, begins - begins[0]))
+
+
+def word_begins(folded: np.ndarray, starts: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin, and which bytes are in words; no word spans two texts."""
     word = in_word[folded]
     first = word.copy()
     first[1:] &= ~word[:-1]
-    heads = starts[:-1][starts[:-1] < len(data)]
+    heads = starts[:-1][starts[:-1] < len(folded)]
     first[heads] = word[heads]
-    begins = np.flatnonzero(first)
-    if not len(begins):
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    spans = np.diff(np.append(begins, len(data)))
-    place = np.arange(begins[0], len(data)) - np.repeat(begins, spans)
-    word, folded = word[begins[0]:], folded[begins[0]:]
-    place[~word] = 0
-    codes = BYTE_CODE[folded] * powers(int(place.max()) + 1)[place]
-    codes[~word] = 0
-    return mix(np.add.reduceat(codes, begins - begins[0])), np.searchsorted(begins, starts)
+    return np.flatnonzero(first), word
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word after lower-casing A-Z, and for each text the
+    number of its first word (one more number ends the last text)."""
+    folded = FOLD[data]
+    begins, word = word_begins(folded, starts, in_word)
+    return run_hashes(folded, begins, word), np.searchsorted(begins, starts)
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
