@@ -199,7 +199,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
 def read_tokens(files: DataFrame) -> DataFrame:
     """A row for each document in the files: ``doc_id``, ``start`` (ids of all
     documents before it), ``n_tokens`` and the ids' ``ids_crc32``."""
-    return (files.repartition("path").select("path", "before")
+    return (files.repartition(max(1, files.count())).select("path", "before")
             .mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

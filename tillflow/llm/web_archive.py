@@ -164,7 +164,7 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 def read_packages(files: DataFrame) -> DataFrame:
     """A row for each record: ``page_id``, ``payload_bytes`` and
     ``payload_digest`` of the full payload, ``record_type`` and ``refers_to``."""
-    return files.repartition("path").select("path").mapInArrow(_read, _RECORD)
+    return files.repartition(max(1, files.count())).select("path").mapInArrow(_read, _RECORD)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
