@@ -16,7 +16,7 @@ from tillflow.session import work_folder
 from tillflow.sources.tables import read_table
 
 #: A language must be at least this probable for a document to stay.
-LEAST_SCORE = 0.5
+LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
