@@ -49,7 +49,7 @@ HASH_ORDERS = 2
 
 _SCAN = "doc_id long, n_shingles int, node long, token long, weight long"
 _SENT = "bucket long, nodes binary, sizes binary, counts binary, tokens binary, frequent boolean"
-_HELD = "node long, n int, tokens binary, weights binary, bands binary"
+_HELD = "part long, nodes binary, sizes binary, tokens binary, weights binary, bands binary"
 _NODE = ("node long, n int, spread double, tokens array<long>, front array<long>, "
          "fronts array<array<long>>, bitmap binary")
 
@@ -125,31 +125,37 @@ def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
                                  pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
-def _held(nodes, sizes, tokens, weights, bands) -> pa.Table:
-    order = np.argsort(nodes, kind="stable")
-    nodes, sizes, tokens, weights, bands = (x[order] for x in (nodes, sizes, tokens, weights, bands))
-    starts = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1])) if len(nodes) else np.zeros(0, np.int64)
-    counts = np.diff(np.append(starts, len(nodes)))
-    return pa.table([pa.array(nodes[starts]), pa.array(sizes[starts], pa.int32()), _packed(tokens, counts),
-                     _packed(weights.astype(np.int64), counts), _packed(bands, counts)],
-                    names=["node", "n", "tokens", "weights", "bands"])
+#: What comes back for each shared shingle of a node.
+_COLUMNS = {"nodes": np.int64, "sizes": np.int32, "tokens": np.uint64, "weights": np.int32, "bands": np.uint8}
 
 
-def _share(percent: int):
-    """From a bucket's shingles, those of two nodes or more, by node."""
+def _held(parts: int, *values: np.ndarray) -> pa.Table:
+    """Shared shingles packed into a row for each share of the nodes."""
+    part = values[0] % parts
+    order = np.lexsort((values[0], part))
+    part = part[order]
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+    counts = np.diff(np.append(starts, len(part)))
+    return pa.table([pa.array(part[starts]), *[_packed(v[order].astype(k), counts) for v, k in zip(values, _COLUMNS.values())]],
+                    names=["part", *_COLUMNS])
+
+
+def _share(percent: int, parts: int):
+    """From a bucket's shingles, those of two nodes or more, for their nodes."""
     def run(table: pa.Table) -> pa.Table:
-        out, parts = [], []
+        out, rare = [], []
         for row in table.to_pylist():
             counts = np.frombuffer(row["counts"], np.int32)
             nodes = np.repeat(np.frombuffer(row["nodes"], np.int64), counts)
             sizes = np.repeat(np.frombuffer(row["sizes"], np.int32), counts).astype(np.int64)
             tokens = np.frombuffer(row["tokens"], np.uint64)
             if row["frequent"]:
-                out.append(_held(nodes, sizes, tokens[:len(nodes)], tokens[len(nodes):], np.full(len(nodes), 255, np.uint8)))
+                weights = np.minimum(tokens[len(nodes):], 2**31 - 1)
+                out.append(_held(parts, nodes, sizes, tokens[:len(nodes)], weights, np.full(len(nodes), 255)))
             else:
-                parts.append((tokens, nodes, sizes))
-        if parts:
-            tokens, nodes, sizes = (np.concatenate(x) for x in zip(*parts))
+                rare.append((tokens, nodes, sizes))
+        if rare:
+            tokens, nodes, sizes = (np.concatenate(x) for x in zip(*rare))
             order = np.argsort(tokens)
             tokens, nodes, sizes = tokens[order], nodes[order], sizes[order]
             same = tokens[1:] == tokens[:-1]
@@ -169,35 +175,41 @@ def _share(percent: int):
                 own = (starts[k] <= sizes) & (sizes < starts[k + 1])
                 bands |= ((at[k + 1] - at[k] - own > 0) << k).astype(np.uint8)
             many = weights > 1
-            out.append(_held(nodes[many], sizes[many], tokens[many], weights[many], bands[many]))
+            out.append(_held(parts, nodes[many], sizes[many], tokens[many], weights[many], bands[many]))
         return pa.concat_tables(out)
     return run
 
 
 def _orders(percent: int):
     """Nodes that can link: their shared shingles, the prefix in each order and a bitmap."""
-    def run(batches):
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                n, tokens = row["n"], np.frombuffer(b"".join(row["tokens"]), np.uint64)
-                weights, bands = np.frombuffer(b"".join(row["weights"]), np.int64), np.frombuffer(b"".join(row["bands"]), np.uint8)
-                starts = band_starts(np.array([n]), percent)
-                if not any(np.count_nonzero(bands >> k & 1) >= -(-percent * (n + int(starts[k][0])) // (100 + percent))
-                           and starts[k] < starts[k + 1] for k in range(8)):
-                    continue
-                # Shingles that no other node holds come first in every order.
-                front = len(tokens) - -(-percent * n // 100) + 1
-                orders = [np.lexsort((tokens, weights))] + [np.argsort(mix(tokens + np.uint64(k))) for k in range(HASH_ORDERS)]
-                fronts = [tokens[o[:front]].view(np.int64).tolist() for o in orders]
-                bits = np.bincount((mix(tokens) % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) & 1
-                rows.append((row["node"], n, len(tokens) / n, tokens.view(np.int64).tolist(), fronts[0], fronts[1:],
-                             np.packbits(bits.astype(np.uint8)).tobytes()))
-            longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, (
-                    pa.int64(), pa.int32(), pa.float64(), longs, longs, pa.list_(longs), pa.binary()))],
-                names=["node", "n", "spread", "tokens", "front", "fronts", "bitmap"])
+    def run(table: pa.Table) -> pa.Table:
+        every = [np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
+                 for name, kind in _COLUMNS.items()]
+        order = np.argsort(every[0], kind="stable")
+        nodes, sizes, *every = (x[order] for x in every)
+        edges = np.append(np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1])[:len(nodes)]), len(nodes))
+        enough = np.flatnonzero(100 * np.diff(edges) >= percent * sizes[edges[:-1]].astype(np.int64))
+        rows = []
+        for a, b in zip(edges[enough].tolist(), edges[enough + 1].tolist()):
+            n, (tokens, weights, bands) = int(sizes[a]), (x[a:b] for x in every)
+            # A frequent shingle comes once from each batch that held the node.
+            tokens, first = np.unique(tokens, return_index=True)
+            weights, bands = weights[first], bands[first]
+            starts = band_starts(np.array([n]), percent)
+            if not any(np.count_nonzero(bands >> k & 1) >= -(-percent * (n + int(starts[k][0])) // (100 + percent))
+                       and starts[k] < starts[k + 1] for k in range(8)):
+                continue
+            # Shingles that no other node holds come first in every order.
+            front = len(tokens) - -(-percent * n // 100) + 1
+            orders = [np.lexsort((tokens, weights))] + [np.argsort(mix(tokens + np.uint64(k))) for k in range(HASH_ORDERS)]
+            fronts = [tokens[o[:max(front, 0)]].view(np.int64).tolist() for o in orders]
+            bits = np.bincount((mix(tokens) % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) & 1
+            rows.append((int(nodes[a]), n, len(tokens) / n, tokens.view(np.int64).tolist(), fronts[0], fronts[1:],
+                         np.packbits(bits.astype(np.uint8)).tobytes()))
+        longs = pa.list_(pa.int64())
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, (
+            pa.int64(), pa.int32(), pa.float64(), longs, longs, pa.list_(longs), pa.binary()))],
+            names=["node", "n", "spread", "tokens", "front", "fronts", "bitmap"])
     return run
 
 
@@ -211,10 +223,11 @@ def _links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.col("a_n") + F.col("b_n") - shared)).select("a", "b")
 
 
-def _near(percent: int):
+def _near(percent: int, nearest: bool):
     """Pairs of a token's group that lie in different components and whose
     sizes and bitmaps allow a link. A shingle held by one set only changes one
-    bit, so differing bits never outnumber differing shingles."""
+    bit, so differing bits never outnumber differing shingles. With ``nearest``,
+    a node meets only the most similar node of each other component."""
     def run(table: pa.Table) -> pa.Table:
         low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
         node, label, n = (table.column(c).to_numpy() for c in ("node", "label", "n"))
@@ -227,13 +240,30 @@ def _near(percent: int):
             js = right[(label[right] != label[i]) & (node[right] > node[i] if low == high else True)]
             js = js[(100 * n[js] >= percent * n[i]) & (100 * n[i] >= percent * n[js])]
             differ = np.bitwise_count(bits[js] ^ bits[i]).sum(axis=1, dtype=np.int64) + alone[js] + alone[i]
-            js = js[(100 + percent) * differ <= (100 - percent) * (n[js].astype(np.int64) + n[i])]
+            near = (100 + percent) * differ <= (100 - percent) * (n[js].astype(np.int64) + n[i])
+            js, differ = js[near], differ[near]
+            if nearest:
+                order = np.lexsort((differ, label[js]))
+                js = js[order[np.append(True, np.diff(label[js[order]]) != 0)[:len(js)]]]
             found.append(np.stack([np.full(len(js), node[i]), node[js]]))
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
 
 
+def _open_pairs(nodes: DataFrame, labels: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs that share a prefix token, could link and aren't in one component yet."""
+    labelled = (nodes.join(labels, "node", "left")
+                .select("node", "n", "bitmap", F.size("tokens").alias("n_shared"), F.coalesce("label", "node").alias("label"),
+                        F.explode("front").alias("token")))
+    mixed = (labelled.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size"))
+             .where("x <> y").select("token", F.ceil(F.col("size") / BLOCK_NODES).cast("long").alias("blocks")))
+    blocks = (labelled.join(mixed, "token").withColumn("block", F.expr("pmod(node, blocks)"))
+              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    return blocks.groupBy("token", "low", "high").applyInArrow(_near(percent, nearest), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """For each document ``doc_id``, ``n_shingles`` and ``component_id``: the
     smallest ``doc_id`` that links lead to.
@@ -256,13 +286,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     order = np.argsort(tokens)
     frequent = spark.sparkContext.broadcast((tokens[order], often["weight"].to_numpy(np.int64)[order]))
 
-    held = (texts.mapInArrow(_send(size, max(1, total // BUCKET_SHINGLES), frequent), _SENT)
-            .groupBy("bucket").applyInArrow(_share(percent), _HELD))
-    (held.groupBy("node").agg(F.first("n").alias("n"), F.collect_list("tokens").alias("tokens"),
-                              F.collect_list("weights").alias("weights"), F.collect_list("bands").alias("bands"),
-                              F.sum(F.length("bands")).alias("shared"))
-     .where(100 * F.col("shared") >= percent * F.col("n")).drop("shared")
-     .mapInArrow(_orders(percent), _NODE).write.parquet(f"{folder}/nodes"))
+    buckets = max(1, total // BUCKET_SHINGLES)
+    held = (texts.mapInArrow(_send(size, buckets, frequent), _SENT)
+            .groupBy("bucket").applyInArrow(_share(percent, buckets), _HELD))
+    held.groupBy("part").applyInArrow(_orders(percent), _NODE).write.parquet(f"{folder}/nodes")
     nodes = spark.read.schema(_NODE).parquet(f"{folder}/nodes")
 
     posts = nodes.select("node", "n", "spread", F.explode("front").alias("token"))
@@ -272,19 +299,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
     links = _links(pairs, nodes, percent).checkpoint()
     labels = components(links)
-
-    labelled = (nodes.join(labels, "node", "left")
-                .select("node", "n", "bitmap", F.size("tokens").alias("n_shared"), F.coalesce("label", "node").alias("label"),
-                        F.explode("front").alias("token")))
-    mixed = (labelled.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size"))
-             .where("x <> y").select("token", F.ceil(F.col("size") / BLOCK_NODES).cast("long").alias("blocks")))
-    blocks = (labelled.join(mixed, "token").withColumn("block", F.expr("pmod(node, blocks)"))
-              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    rest = blocks.groupBy("token", "low", "high").applyInArrow(_near(percent), "a long, b long").distinct()
-    more = _links(rest, nodes, percent).checkpoint()
-    if not more.isEmpty():
-        labels = components(links.unionByName(more))
+    for nearest in (True, False):  # the first round joins what belongs together, the second leaves out no pair
+        more = _links(_open_pairs(nodes, labels, percent, nearest), nodes, percent).checkpoint()
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = components(links)
 
     keyed = members.join(labels, "node", "left").withColumn("key", F.coalesce("label", "node"))
     least = keyed.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("least"))
