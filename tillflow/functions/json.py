@@ -39,9 +39,16 @@ def json_string_ascii(col: Column | str) -> Column:
 
 
 def parse_object(col: Column | str) -> Column:
-    """Variant of a JSON text, null unless it is a JSON object."""
-    v = F.try_parse_json(_c(col))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """Variant of a JSON text, null unless the whole text is one JSON object.
+
+    The parser ignores what follows a complete value, so the text is read as the
+    only element of a list. A repeated key makes the text invalid unless the
+    session sets ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _c(col), F.lit("]")))
+    values = F.try_variant_get(listed, "$", "array<variant>")
+    only = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    return F.when(F.schema_of_variant(only).startswith("OBJECT"), only)
 
 
 def string_field(variant: Column, path: str) -> Column:

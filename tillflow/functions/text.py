@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillflow.schemas import MAX_TEXT_BYTES, MISSING_TOKENS
 
 # Digits with an optional point followed by digits, nothing else.
-DECIMAL_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # Optionally signed decimal number (staged price and total columns).
-SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 ITEM_SEPARATOR = ", "
 NAME_PRICE_SEPARATOR = " - "
@@ -94,9 +94,9 @@ def csv_line(*cols: Column | str) -> Column:
     return F.concat_ws(",", *[csv_field(c) for c in cols])
 
 
-# A field separator: a comma followed by an even number of double quotes up
-# to the end of the line, i.e. a comma outside any quoted field.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from the left: quoted from its first
+# character on, or anything up to the next comma. A quote further on is text.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def csv_fields(col: Column | str) -> Column:
@@ -105,7 +105,7 @@ def csv_fields(col: Column | str) -> Column:
     A field wrapped in double quotes is unquoted and its doubled quotes
     become one; an empty field is an empty string, trailing ones included.
     """
-    raw = F.split(_c(col), _CSV_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _c(col)), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

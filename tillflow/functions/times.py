@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TILL_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+TILL_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -67,7 +67,7 @@ def parse_order_time(col: Column | str, legacy: bool = False) -> Column:
     return parse_legacy(col) if legacy else parse_day_first(col)
 
 
-STAGED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STAGED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_staged_time(col: Column | str) -> Column:

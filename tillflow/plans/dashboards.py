@@ -16,7 +16,8 @@ from tillflow.sources.tables import Tables
 
 
 def _revenue(col: str = "total_price") -> Column:
-    return F.coalesce(F.sum(col), F.lit(0.0)).cast("double")
+    # Decimal sums are exact: equal revenues stay equal in whatever order rows arrive.
+    return F.coalesce(F.sum(F.col(col).try_cast("decimal(20,6)")), F.lit(0)).cast("double")
 
 
 def _rank(*order: Column) -> Column:

@@ -22,7 +22,8 @@ from tillflow.sources.warehouse import (
 )
 
 
-def _write_rejects(rows: DataFrame, path: str, run_id: str) -> None:
+def _write_run(rows: DataFrame, path: str, run_id: str) -> None:
+    """Write one run's rows in place of those an earlier try of the run left."""
     (rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
 
@@ -45,8 +46,8 @@ def run_staging(spark: SparkSession, base_dir: str, out_root: str, run_id: str,
         "upload_id", "bucket_key", "data_type",
         F.current_timestamp().cast("timestamp_ntz").alias("sent_at"),
         staging.manifest_body(F.lit(bucket), F.col("bucket_key"), F.col("data_type")).alias("body"))
-    messages.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{root}/queue")
-    _write_rejects(quarantine_rejects(spark, base_dir), f"{root}/rejects", run_id)
+    _write_run(messages, f"{root}/queue", run_id)
+    _write_run(quarantine_rejects(spark, base_dir, legacy=True), f"{root}/rejects", run_id)
     return summary.select("upload_id", "data_type", "bucket_key", "rows")
 
 
@@ -69,7 +70,7 @@ def run_direct_load(spark: SparkSession, base_dir: str, warehouse_root: str, loa
     appended = appended.checkpoint()
     for target in ("products", "basket", "transactions"):
         wh.write(incremental.target_rows(appended, target), TARGET_TABLE[target], load_id)
-    _write_rejects(quarantine_rejects(spark, base_dir), f"{warehouse_root.rstrip('/')}/rejects", load_id)
+    _write_run(quarantine_rejects(spark, base_dir, legacy=True), f"{warehouse_root.rstrip('/')}/rejects", load_id)
     return incremental.load_counts(t.uploads, offered, appended)
 
 
@@ -97,7 +98,7 @@ def run_message_load(spark: SparkSession, base_dir: str, warehouse_root: str, lo
         F.lit("row").alias("kind"), F.lit(None).cast("string").alias("ref"), "bucket_key", "line_no", "reason")
         for dt in ("products", "baskets", "transactions")]
     rejects = bad_messages.unionByName(bad_rows[0]).unionByName(bad_rows[1]).unionByName(bad_rows[2])
-    _write_rejects(rejects, f"{warehouse_root.rstrip('/')}/rejects", load_id)
+    _write_run(rejects, f"{warehouse_root.rstrip('/')}/rejects", load_id)
     return summary
 
 
@@ -122,7 +123,7 @@ def run_staged_load(spark: SparkSession, base_dir: str, warehouse_root: str, loa
     bad_rows = [staged_rows(t.staged_files, dt).where(F.col("reason").isNotNull()).select(
         F.lit("row").alias("kind"), F.lit(None).cast("string").alias("ref"), "bucket_key", "line_no", "reason")
         for dt in ("products", "baskets", "transactions")]
-    _write_rejects(bad_rows[0].unionByName(bad_rows[1]).unionByName(bad_rows[2]),
+    _write_run(bad_rows[0].unionByName(bad_rows[1]).unionByName(bad_rows[2]),
                    f"{warehouse_root.rstrip('/')}/rejects", load_id)
     return counts[0].unionByName(counts[1]).unionByName(counts[2]).select("bucket_key", "data_type", "appended")
 

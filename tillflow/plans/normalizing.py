@@ -145,16 +145,19 @@ def _item_unpriced(x):
     return pt.isNull() | ~is_decimal_text(pt)
 
 
-def quarantine_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, base_dir: str, legacy: bool = False) -> DataFrame:
     """Lines and item problems set aside, with a reason and no personal data.
 
+    With ``legacy``, times count as valid in either reading, as in the jobs
+    that load in legacy mode.
+
     Invalid lines carry their first failing rule. Valid sales add
     'unpriced_item' and 'long_name' rows, decided per line with array
     predicates over its items: no shuffle, no per-item rows.
     """
     t = Tables(spark, base_dir)
     rows = cleaning.drop_personal_data(t.till_rows).select(
-        "upload_id", "line_no", "order_products", cleaning.reject_reason().alias("invalid"))
+        "upload_id", "line_no", "order_products", cleaning.reject_reason(legacy).alias("invalid"))
     items = split_items("order_products")
     reasons = F.when(
         F.col("invalid").isNotNull(), F.array(F.col("invalid"))

@@ -20,7 +20,9 @@ def utc_wall_time(text: Column) -> Column:
     zoneless epoch, so the session time zone never enters the result.
     """
     # A text without a zone designator is a UTC time, never a session-zone one.
-    zoned = F.when(text.rlike(r"(Z|z|[+-]\d{2}(:?\d{2})?)$"), text).otherwise(F.concat(text, F.lit("Z")))
+    # Only a time part can carry a designator: the day of a bare date looks like one.
+    zoned = (F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}\z"), F.concat(text, F.lit("T00:00:00Z")))
+             .when(text.rlike(r":.*(Z|z|[+-]\d{2}(:?\d{2})?)\z"), text).otherwise(F.concat(text, F.lit("Z"))))
     instant = F.try_to_timestamp(zoned)
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 

@@ -49,9 +49,10 @@ class Warehouse:
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
         """Start the warehouse from existing tables (load id ``initial``),
-        unless it already exists."""
+        unless a finished write has left its marker. What a stopped first load
+        left behind is replaced."""
         for name, df in tables.items():
-            if not _exists(self.spark, self.path(name)):
+            if not _exists(self.spark, f"{self.path(name)}/_SUCCESS"):
                 self.write(df.select(*[c.split()[0] for c in WAREHOUSE_SCHEMAS[name].split(", ")]),
                            name, "initial")
 
@@ -96,7 +97,10 @@ def archive_uploads(spark: SparkSession, uploads: DataFrame, till_rows: DataFram
         known = spark.read.parquet(index_path).select("object_key", "lines", "fp")
         first = first.join(known, ["object_key", "lines", "fp"], "left_anti")
     first = first.checkpoint()
-    till_rows.join(first.select("upload_id"), "upload_id", "left_semi").write.mode("append").parquet(lines_path)
+    missing = first.select("upload_id")
+    if _exists(spark, f"{lines_path}/_SUCCESS"):  # a run may have stopped between the two writes
+        missing = missing.join(spark.read.parquet(lines_path).select("upload_id"), "upload_id", "left_anti").checkpoint()
+    till_rows.join(missing, "upload_id", "left_semi").write.mode("append").parquet(lines_path)
     first.write.mode("append").parquet(index_path)
     return first.select("upload_id", "object_key", "uploaded_at", "lines")
 
