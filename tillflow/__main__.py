@@ -12,12 +12,12 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tillflow.plans import (
-    approximate, audits, dashboards, events, incremental, loading, market_basket, normalizing,
-    staging, streams,
+    approximate, audits, corrections, dashboards, events, incremental, loading, market_basket, monitoring,
+    normalizing, staging, streams,
 )
 
 MODULES = [normalizing, staging, loading, incremental, events, dashboards, audits, approximate,
-           market_basket, streams]
+           market_basket, streams, monitoring, corrections]
 
 
 def jobs() -> dict[str, object]:

@@ -113,3 +113,14 @@ def csv_fields(col: Column | str) -> Column:
             F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+
+
+# A record up to its line end. Line breaks inside a quoted field belong to it.
+_RECORD_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
+_CSV_RECORD = rf"(?!\z)({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)(?:\r\n|[\r\n]|\z)"
+
+
+def csv_records(col: Column | str) -> Column:
+    """Split a whole CSV text into its records (array of strings); a line end
+    after the last record begins no further one."""
+    return F.regexp_extract_all(_c(col), F.lit(_CSV_RECORD), 1)

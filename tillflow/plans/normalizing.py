@@ -145,7 +145,7 @@ def _item_unpriced(x):
     return pt.isNull() | ~is_decimal_text(pt)
 
 
-def quarantine_rejects(spark: SparkSession, base_dir: str, legacy: bool = False) -> DataFrame:
+def rejected_lines(till_rows: DataFrame, legacy: bool = False) -> DataFrame:
     """Lines and item problems set aside, with a reason and no personal data.
 
     With ``legacy``, times count as valid in either reading, as in the jobs
@@ -155,8 +155,7 @@ def quarantine_rejects(spark: SparkSession, base_dir: str, legacy: bool = False)
     'unpriced_item' and 'long_name' rows, decided per line with array
     predicates over its items: no shuffle, no per-item rows.
     """
-    t = Tables(spark, base_dir)
-    rows = cleaning.drop_personal_data(t.till_rows).select(
+    rows = cleaning.drop_personal_data(till_rows).select(
         "upload_id", "line_no", "order_products", cleaning.reject_reason(legacy).alias("invalid"))
     items = split_items("order_products")
     reasons = F.when(
@@ -171,6 +170,11 @@ def quarantine_rejects(spark: SparkSession, base_dir: str, legacy: bool = False)
     return rows.select("upload_id", "line_no", F.explode(reasons).alias("reason"))
 
 
+def quarantine_rejects(spark: SparkSession, base_dir: str, legacy: bool = False) -> DataFrame:
+    """Everything the normalising jobs set aside, see :func:`rejected_lines`."""
+    return rejected_lines(Tables(spark, base_dir).till_rows, legacy)
+
+
 # Reference SQL (DuckDB dialect) of the jobs above, over the tables as views.
 
 _MISSING_ANY = " OR ".join(missing_sql(c) for c in BUSINESS_FIELDS)
