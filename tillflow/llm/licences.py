@@ -1,7 +1,7 @@
 """Recognise licences by their sentences.
 
-Each sentence of a text is normalised and looked up among known licence
-sentences. The identifiers found, in the text's order, are then matched against
+Known licence sentences are looked up in the normalised text wherever a
+sentence may begin, however its lines are wrapped. The identifiers found, in the text's order, are then matched against
 rules: a licence is present where all its sentences follow each other. Other
 sentences may stand between them.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.sources.tables import read_table
@@ -66,27 +66,33 @@ RULES = (
 #: A licence with more sentences hides these where both match.
 HIDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
-#: A sentence ends at white space after its mark, at a blank line, or before a line that starts with a capitalised word.
-_ENDS = r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=\p{Lu}\p{Ll})"
-#: List numbers and comment marks in front of a sentence don't count.
-_MARKS = "[^a-z0-9]+"
+#: Where a sentence may begin or end: at white space after a mark, at a line without words, and before a line that starts
+#: with a capital. Known sentences may run on over such places.
+_ENDS = r"[.!?;:][\"')\]]{0,3}\s|\n[^\p{L}\p{N}\n]*+(?:\n|(?=\p{Lu}))"
+#: Stands for such a place in a normalised text.
+_END = "\x1e"
 
 
-def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), _MARKS, " "))
+def words(sentence: str) -> list[str]:
+    """The words by which sentences are compared: marks, case and line breaks don't count."""
+    return re.findall("[a-z0-9]+", sentence.lower())
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """Add ``sentence_ids``, the known sentences of each text in order, and
     ``licences``, the SPDX identifiers they prove, sorted. Columns of these names
     are replaced. Null and empty texts have none; repeated rows get equal answers.
+    Of known sentences that begin at one place, the longest counts.
     """
-    known = F.create_map(*[F.lit(x) for name, text in SENTENCES.items()
-                           for x in (re.sub(_MARKS, " ", text.lower()).strip(), name)])
-    lengths = sorted({len(re.sub(_MARKS, " ", t.lower()).strip()) for t in SENTENCES.values()})
-    # Normalising never lengthens a sentence, so shorter ones can't be known.
-    sentences = F.filter(F.split("text", _ENDS), lambda s: F.length(s) >= lengths[0])
-    ids = F.filter(F.transform(sentences, lambda s: F.try_element_at(known, normalised(s))), lambda i: i.isNotNull())
+    by_words = {" ".join(words(text)): name for name, text in SENTENCES.items()}
+    known = F.create_map(*[F.lit(x) for item in by_words.items() for x in item])
+    longest_first = sorted(by_words, key=len, reverse=True)
+    gap = f"[ {_END}]++"
+    # The number of a list item may stand in front.
+    sentence = f"{_END} ?(?:[0-9]{{1,2}} )?(?=({'|'.join(s.replace(' ', gap) for s in longest_first)}) ?{_END})"
+    text = F.lower(F.regexp_replace(F.concat(F.lit("\n\n"), "text", F.lit("\n\n")), _ENDS, _END))
+    found = F.regexp_extract_all(F.regexp_replace(text, f"[^a-z0-9{_END}]+", " "), F.lit(sentence), F.lit(1))
+    ids = F.transform(found, lambda s: F.element_at(known, F.regexp_replace(s, gap, " ")))
     docs = docs.withColumn("sentence_ids", F.coalesce(ids, F.array().cast("array<string>")))
     chain = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     found = F.array(*[F.when(chain.contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in RULES])
