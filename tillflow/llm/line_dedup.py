@@ -4,23 +4,49 @@ A HyperLogLog sketch of the sites of each line, merged by aggregation, tells
 roughly how far the line has spread. Lines near the threshold get an exact
 count. A line on enough sites stays where it comes first, in the smallest
 ``doc_id``, and goes everywhere else, so no content is lost as a whole.
+
+A short line such as "And." reaches many sites by chance. It goes only where
+the line before or after it is the same on enough sites, as in a menu.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.session import work_folder
 from tillflow.sources.tables import read_table
 
-#: Sites from which on a line is boilerplate.
-SITES = 5
+#: Sites from which on a line is boilerplate: at least so many, and at least this share of all sites.
+SITES, SHARE = 5, 0.001
+#: A line is short if it has fewer words and fewer characters; some scripts don't part words.
+WORDS, CHARACTERS = 3, 16
 #: Sketches have 2**8 registers and err by 6.5 %; within this share of the threshold they don't decide.
 REGISTERS, MARGIN = 8, 0.3
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
+def keyed_lines(text: Column) -> Column:
+    """The lines of a text that aren't blank, each with its place, its hash and
+    its ``keys``: null alone for a long line, and for a short one a hash of it
+    with the line before and one with the line after, as far as there are any."""
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line"))),
+                     lambda x: x["line"] != "")
+    around = F.arrays_zip(lines.alias("here"), F.concat(F.array(F.lit(None)), lines["line"]).alias("before"),
+                          F.slice(lines["line"], F.lit(2), F.greatest(F.size(lines), F.lit(0))).alias("after"))
+
+    def keyed(x: Column) -> Column:
+        line = x["here"]["line"]
+        long = (F.length(line) >= CHARACTERS) | line.rlike(rf"^(?:\S+\s+){{{WORDS - 1}}}\S")
+        beside = [F.when(x[side].isNotNull(), F.xxhash64(F.lit(side), line, x[side])) for side in ("before", "after")]
+        return F.struct(x["here"]["at"].alias("at"), F.xxhash64(line).alias("line"),
+                        F.when(long, F.array(F.lit(None).cast("long"))).otherwise(F.array_compact(F.array(*beside))).alias("keys"))
+
+    return F.transform(F.filter(around, lambda x: x["here"].isNotNull()), keyed)
+
+
+def drop_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITES, share: float = SHARE) -> DataFrame:
     """``docs`` with new ``text`` and the columns ``n_lines`` and ``n_removed``,
     which replace columns of these names.
 
@@ -31,20 +57,21 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITES)
     spark = docs.sparkSession
     folder = work_folder(spark, "lines")
     docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64("doc_id", "text"))
-    (docs.select("_row", "doc_id", F.xxhash64(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-     .withColumn("line", F.trim("line")).where("line <> ''")
-     .select("_row", "doc_id", "site", "at", F.xxhash64("line").alias("line")).write.parquet(f"{folder}/lines"))
-    lines = spark.read.parquet(f"{folder}/lines")
-
-    pairs = lines.groupBy("line", "site").agg(F.min(F.struct("doc_id", "_row", "at")).alias("first"))
-    spread = (pairs.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("about"),
-                                        F.min("first").alias("first"))
+    (docs.select("_row", "doc_id", F.xxhash64(site).alias("site"), F.inline(keyed_lines(F.col("text"))))
+     .select("_row", "doc_id", "site", "at", "line", F.explode("keys").alias("key")).write.parquet(f"{folder}/lines"))
+    lines = spark.read.parquet(f"{folder}/lines").withColumn("key", F.coalesce("key", "line"))
+    sites = max(sites, ceil(share * docs.select(F.xxhash64(site)).distinct().count()))
+
+    pairs = lines.groupBy("key", "site").agg(F.min(F.struct("doc_id", "_row", "at")).alias("first"), F.min("line").alias("line"))
+    spread = (pairs.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("about"),
+                                       F.min("first").alias("first"), F.min("line").alias("line"))
               .where(F.col("about") >= sites * (1 - MARGIN)))
-    near = spread.where(F.col("about") < sites * (1 + MARGIN)).select("line")
-    exact = pairs.join(near, "line", "left_semi").groupBy("line").agg(F.count("*").alias("sites"))
-    shared = spread.join(exact, "line", "left").where(F.coalesce("sites", "about") >= sites).select("line", "first")
+    near = spread.where(F.col("about") < sites * (1 + MARGIN)).select("key")
+    exact = pairs.join(near, "key", "left_semi").groupBy("key").agg(F.count("*").alias("sites"))
+    shared = (spread.join(exact, "key", "left").where(F.coalesce("sites", "about") >= sites)
+              .select("key", F.min("first").over(Window.partitionBy("line")).alias("first")))
 
-    gone = (lines.join(shared, "line").where((F.col("_row") != F.col("first._row")) | (F.col("at") != F.col("first.at")))
+    gone = (lines.join(shared, "key").where((F.col("_row") != F.col("first._row")) | (F.col("at") != F.col("first.at")))
             .groupBy("_row").agg(F.collect_set("at").alias("_gone")))
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at))
     columns = [c for c in docs.columns if c != "_row"]
