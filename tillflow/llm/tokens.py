@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -54,13 +55,26 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a text that spells out a control token stays text
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         self.forget()
 
     def forget(self) -> None:
         """Start anew with one piece: the end of a text, id 0."""
         self.place, self.ids, self.at = {}, np.zeros(1, np.uint32), np.array([0, 1])
 
+    def begins(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where pieces begin. An added token such as ``<|endoftext|>`` that a
+        text spells out is a piece of its own, since it has an id of its own."""
+        begins, raw = piece_begins(data, starts), data.tobytes()
+        if not self.added.search(raw):
+            return begins
+        spans = np.array([m.span() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()) for m in self.added.finditer(raw, a, b)],
+                         np.int64).reshape(-1, 2)
+        inside = np.searchsorted(spans[:, 0], begins, "left") > np.searchsorted(spans[:, 1], begins, "right")
+        begins = np.union1d(begins[~inside], spans)
+        return begins[begins < len(data)]
+
     def learn(self, data: np.ndarray, hashes: list[int], begins: np.ndarray, ends: np.ndarray) -> None:
         raw = data.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(begins.tolist(), ends.tolist())]
@@ -73,7 +87,7 @@ class Encoder:
         """All ids with a 0 after each text, and where each text's ids start
         (one more start ends the last). Null texts count as empty."""
         data, starts = text_bytes(column)
-        begins = piece_begins(data, starts)
+        begins = self.begins(data, starts)
         hashes, first, of = np.unique(run_hashes(data, begins), return_index=True, return_inverse=True)
         if len(self.place) > REMEMBERED:
             self.forget()
