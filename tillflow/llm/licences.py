@@ -9,6 +9,7 @@ sentences may stand between them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,23 @@ SENTENCES = {
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-comply": "you may not use this file except in compliance with the License.",
     "apache-line": "Licensed under the Apache License, Version 2.0.",
-    "gpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                  "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                  "option) any later version.",
-    "gpl-copy": "You should have received a copy of the GNU General Public License along with this program.",
     "gpl3-line": "This work is licensed under the GNU General Public License, version 3.",
+    "gpl2-line": "This work is licensed under the GNU General Public License, version 2.",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "cc0-waiver": "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related "
+                  "or neighboring rights to this work.",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-line": "Licensed under CC0 1.0.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                  "granted.",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                   "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+                   "execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties "
+                   "to whom the Software is furnished to do so, all subject to the following:",
+    "boost-line": "Distributed under the Boost Software License, Version 1.0.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+                  "alter it and redistribute it freely, subject to the following restrictions:",
     "mit-line": "Released under the MIT License.",
     "mit-line-2": "Licensed under the MIT License.",
     "cc-by-nc-line": "Licensed under CC BY-NC 4.0.",
@@ -57,12 +70,41 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-grant", "apache-comply")),
     ("Apache-2.0", ("apache-line",)),
-    ("GPL-3.0-or-later", ("gpl3-grant", "gpl-copy")),
     ("GPL-3.0-only", ("gpl3-line",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-line",)),
     ("CC-BY-4.0", ("cc-by-line",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-line",)),
+    ("GPL-2.0-only", ("gpl2-line",)),
+    ("MPL-2.0", ("mpl2-notice",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("CC0-1.0", ("cc0-line",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("BSL-1.0", ("boost-line",)),
+    ("Zlib", ("zlib-grant",)),
 )
+#: GNU licences: SPDX identifier, name and version as notices write them.
+_GNU = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+for _spdx, _name, _version in _GNU:
+    for _work in ("program", "library"):
+        _grant = f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+        _by = "as published by the Free Software Foundation"
+        for _form, _which, _text in (("", "or-later", f"{_grant} {_by}, either version {_version} of the License, or (at your option) any later version."),
+                                     ("", "only", f"{_grant} {_by}, version {_version}."),
+                                     ("-2", "only", f"{_grant} {_by}, version {_version} of the License."),
+                                     ("-3", "only", f"{_grant}, version {_version}, {_by}.")):
+            _id = f"{_spdx.lower()}-{_which}-{_work}{_form}"
+            SENTENCES[_id] = _text
+            RULES += ((f"{_spdx}-{_which}", (_id,)),)
+#: Creative Commons licences as their own notice names them.
+for _spdx, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    SENTENCES[f"cc-{_spdx.lower()}-notice"] = f"This work is licensed under a Creative Commons {_name} 4.0 International License."
+    RULES += ((f"CC-{_spdx}-4.0", (f"cc-{_spdx.lower()}-notice",)),)
 #: A licence with more sentences hides these where both match.
 HIDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
@@ -78,13 +120,17 @@ def words(sentence: str) -> list[str]:
     return re.findall("[a-z0-9]+", sentence.lower())
 
 
-def find_licences(docs: DataFrame) -> DataFrame:
+def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: Iterable[tuple[str, tuple[str, ...]]] = RULES,
+                  hides: dict[str, str] = HIDES) -> DataFrame:
     """Add ``sentence_ids``, the known sentences of each text in order, and
     ``licences``, the SPDX identifiers they prove, sorted. Columns of these names
     are replaced. Null and empty texts have none; repeated rows get equal answers.
     Of known sentences that begin at one place, the longest counts.
+
+    Pass ``SENTENCES | {...}`` and ``(*RULES, ...)`` to know more licences.
+    Identifiers of sentences hold no spaces.
     """
-    by_words = {" ".join(words(text)): name for name, text in SENTENCES.items()}
+    by_words = {" ".join(words(text)): name for name, text in sentences.items()}
     known = F.create_map(*[F.lit(x) for item in by_words.items() for x in item])
     longest_first = sorted(by_words, key=len, reverse=True)
     gap = f"[ {_END}]++"
@@ -95,9 +141,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     ids = F.transform(found, lambda s: F.element_at(known, F.regexp_replace(s, gap, " ")))
     docs = docs.withColumn("sentence_ids", F.coalesce(ids, F.array().cast("array<string>")))
     chain = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    found = F.array(*[F.when(chain.contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in RULES])
+    found = F.array(*[F.when(chain.contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in rules])
     found = F.array_sort(F.array_distinct(F.array_compact(found)))
-    for name, less in HIDES.items():
+    for name, less in hides.items():
         found = F.when(F.array_contains(found, name), F.array_remove(found, less)).otherwise(found)
     return docs.withColumn("licences", found)
 
