@@ -32,9 +32,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each component of near-duplicates, keep the document with the smallest id."""
+    """Of each component of near-duplicates, keep the document with the smallest
+    id, and of its repeated rows one. Documents without an id get one from
+    2**62 on, by a hash of their text, so that this and later stages tell them apart."""
+    own = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", own))
     first = jaccard_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
