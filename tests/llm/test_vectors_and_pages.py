@@ -40,6 +40,14 @@ def test_pages_round_trip(spark, tmp_path):
     assert web_archive.read_packages(web_archive.write_packages(pages.where("false"), str(tmp_path / "b"))).count() == 0
 
 
+def test_page_with_a_copied_and_an_own_payload(spark, tmp_path):
+    rows = [(1, "u", "shared"), (1, "u", "its own"), (2, "v", "shared")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = web_archive.read_packages(web_archive.write_packages(pages, str(tmp_path))).collect()
+    assert {r.payload_digest for r in got if r.record_type == "response"} == {web_archive.digest(b"shared"), web_archive.digest(b"its own")}
+    assert [r.refers_to for r in got if r.record_type == "revisit"] == [2]
+
+
 def test_zip64_directory(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)  # as if the archive were larger than 4 GB
     file = io.BytesIO()

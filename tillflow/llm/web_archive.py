@@ -155,8 +155,10 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     payload = F.coalesce("html", F.lit("")).cast("binary")
     sums = pages.where(F.length(payload) >= least_bytes).select("page_id", F.sha1(payload).alias("sha1"))
     kept = sums.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = sums.join(kept, "sha1").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    (pages.join(revisits, "page_id", "left").mapInArrow(_write(f"{folder}/packages"), "path string, records long")
+    revisits = sums.join(kept, "sha1").where("page_id <> refers_to").distinct()
+    # One id may come with several payloads, of which only some are copies.
+    marked = pages.withColumn("sha1", F.sha1(payload)).join(revisits, ["page_id", "sha1"], "left").select(*pages.columns, "refers_to")
+    (marked.mapInArrow(_write(f"{folder}/packages"), "path string, records long")
      .write.parquet(f"{folder}/files"))
     return spark.read.schema("path string, records long").parquet(f"{folder}/files")
 
