@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import glob
 import os
 
 from pyspark.sql import functions as F
 
 from tillflow.plans import incremental, jobs, loading, staging
 from tillflow.sources.tables import Tables
-from tillflow.sources.warehouse import TARGET_TABLE, Warehouse
+from tillflow.sources.warehouse import TARGET_TABLE, Warehouse, outbox
 
 
 def _rows(df):
@@ -24,23 +23,16 @@ def test_direct_load_replay_and_restart(spark, tiny_dir, tmp_path):
     assert {(r["upload_id"], r["target"]): r["appended"] for r in counts.collect()} == want
     t = Tables(spark, tiny_dir)
     wh = Warehouse(spark, wh_root)
-    before = {name: _rows(wh.read(name)) for name in TARGET_TABLE.values()}
+    before = {name: _rows(wh.table(name)) for name in TARGET_TABLE.values()}
     assert len(before["dw_transactions"]) == t.dw_transactions.count() + sum(
         v for (u, tg), v in want.items() if tg == "transactions")
     # Replaying the same uploads under a new load appends nothing.
     again = jobs.run_direct_load(spark, tiny_dir, wh_root, "load-2")
-    assert again.agg(F.sum("appended")).first()[0] == 0
-    assert {name: _rows(wh.read(name)) for name in TARGET_TABLE.values()} == before
-
-    # A load that stopped after writing products is run again to completion.
-    other = str(tmp_path / "wh-restart")
-    wh2 = Warehouse(spark, other)
-    wh2.seed({"dw_products": t.dw_products, "dw_basket": t.dw_basket, "dw_transactions": t.dw_transactions})
-    held = {tg: wh2.held(tb, "load-1") for tg, tb in TARGET_TABLE.items()}
-    _, appended = incremental.direct_load_plan(t.till_rows, t.uploads, held)
-    wh2.write(incremental.target_rows(appended, "products"), "dw_products", "load-1")
-    jobs.run_direct_load(spark, tiny_dir, other, "load-1")
-    assert {name: _rows(wh2.read(name)) for name in TARGET_TABLE.values()} == before
+    assert (again.agg(F.sum("appended")).first()[0] or 0) == 0
+    assert {name: _rows(wh.table(name)) for name in TARGET_TABLE.values()} == before
+    # So does repeating the load itself, which still reports what it did.
+    assert _rows(jobs.run_direct_load(spark, tiny_dir, wh_root, "load-1")) == _rows(counts)
+    assert wh.history().count() == t.uploads.count() + 1
 
 
 def test_message_load_replay_appends_nothing(spark, tiny_dir, tmp_path):
@@ -50,8 +42,8 @@ def test_message_load_replay_appends_nothing(spark, tiny_dir, tmp_path):
         tuple(r) for r in loading.load_staged_messages(spark, tiny_dir).collect())
     second = jobs.run_message_load(spark, tiny_dir, wh_root, "m-2")
     assert second.agg(F.sum("rows_appended")).first()[0] == 0
-    rejects = spark.read.parquet(os.path.join(wh_root, "rejects"))
-    assert set(rejects.columns) >= {"bucket_key", "reason"}
+    rejects = Warehouse(spark, wh_root).read("rejected_objects", "m-1")
+    assert rejects.where("kind = 'message'").count() == first.where("rejected").count() > 0
 
 
 def test_staging_archives_first_and_keeps_personal_data_in_the_archive_only(spark, tiny_dir, tmp_path):
@@ -65,27 +57,17 @@ def test_staging_archives_first_and_keeps_personal_data_in_the_archive_only(spar
     # Re-running archives nothing new.
     jobs.run_staging(spark, tiny_dir, out, "run-2")
     assert spark.read.parquet(os.path.join(out, "archive", "uploads")).count() == n_archived
-    # Staged objects are CRLF text equal to the rendered lines, one file per key.
-    files = glob.glob(os.path.join(out, "staged", "bucket_key=*", "*.txt"))
-    assert files
-    text = {}
-    for f in files:
-        key = os.path.basename(os.path.dirname(f))[len("bucket_key="):]
-        with open(f, "rb") as fh:
-            text.setdefault(key, b"")
-            text[key] += fh.read()
-    rendered = staging.write_staged_csv(spark, tiny_dir).toPandas()
-    from urllib.parse import unquote
-    for key, body in text.items():
-        k = unquote(key)
-        lines = rendered[rendered.bucket_key == k].sort_values("line_no")["line"].tolist()
-        assert body.decode("utf-8") == "".join(x + "\r\n" for x in lines)
+    # Each staged object is CRLF text equal to the rendered lines, under exactly its key.
+    rendered: dict = {}
+    for r in staging.write_staged_csv(spark, tiny_dir).orderBy("bucket_key", "line_no").collect():
+        rendered[r.bucket_key] = rendered.get(r.bucket_key, "") + r.line + "\r\n"
+    text = {key: (tmp_path / "stage" / "staged" / key).read_bytes() for key in rendered}
+    assert {key: body.decode() for key, body in text.items()} == rendered
     names = {r[0] for r in t.till_rows.select("customer_name").where("customer_name IS NOT NULL").collect()}
     staged_text = "".join(b.decode("utf-8") for b in text.values())
     assert not any(n in staged_text for n in list(names)[:200] if len(n) > 6)
-    queue = spark.read.parquet(os.path.join(out, "queue"))
-    assert queue.where(F.col("run_id") == "run-1").count() == 3 * t.uploads.count()
-    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    assert outbox(spark, out).read("queue", "run-1").count() == 3 * t.uploads.count()
+    rejects = outbox(spark, out).read("rejects")
     assert "customer_name" not in rejects.columns and "card_number" not in rejects.columns
 
 
@@ -96,18 +78,18 @@ def test_staged_load_appends_each_object_once(spark, tiny_dir, tmp_path):
                                                         loading.load_transactions))
     assert (first.agg(F.sum("appended")).first()[0] or 0) == want
     wh = Warehouse(spark, wh_root)
-    before = {name: _rows(wh.read(name)) for name in TARGET_TABLE.values()}
+    before = {name: _rows(wh.table(name)) for name in TARGET_TABLE.values()}
     again = jobs.run_staged_load(spark, tiny_dir, wh_root, "s-2")
     assert (again.agg(F.sum("appended")).first()[0] or 0) == 0
-    assert {name: _rows(wh.read(name)) for name in TARGET_TABLE.values()} == before
+    assert {name: _rows(wh.table(name)) for name in TARGET_TABLE.values()} == before
 
 
 def test_staged_objects_round_trip_through_storage(spark, tiny_dir, tmp_path):
     from tillflow.sources.staged import read_staged_files
-    from tillflow.sources.warehouse import write_staged_objects
+    from tillflow.sources.objects import put_objects
     lines = staging.write_staged_csv(spark, tiny_dir)
     root = str(tmp_path / "staged")
-    write_staged_objects(lines, root)
+    put_objects(lines, root)
     objects = read_staged_files(spark, root)
     rows = {r["bucket_key"]: r["rows"] for r in loading.data_line_counts(objects).collect()}
     published = {r["bucket_key"]: r["rows"] for r in staging.publish_datasets(spark, tiny_dir).collect()}

@@ -129,6 +129,28 @@ TARGET_NAMES = ("products", "basket", "transactions")
 _TYPE_OF_TARGET = {"products": "products", "basket": "baskets", "transactions": "transactions"}
 
 
+def routed_messages(delivered: DataFrame, staged_files: DataFrame) -> DataFrame:
+    """Delivered messages with their ``target``, the data ``rows`` of their object
+    and ``rejected``: malformed, without a target or without an object."""
+    counts = data_line_counts(staged_files).select("bucket_key", F.lit(True).alias("exists"), "rows")
+    msgs = decoded_messages(delivered).select(
+        "message_id", "sent_at", "well_formed", "bucket_key",
+        route_key("bucket_key", TARGET_NAMES).alias("target"),
+    ).join(counts, "bucket_key", "left")
+    return msgs.withColumn("rejected", ~F.col("well_formed") | F.col("target").isNull() | F.col("exists").isNull())
+
+
+def applied_rows(accepted: DataFrame, staged_files: DataFrame, held: dict[str, DataFrame], materialize: bool = False) -> DataFrame:
+    """Rows that messages (``message_id``, ``bucket_key``) append when their
+    objects are loaded in the order of ``batch``, for all targets together."""
+    cand = accepted.join(loadable_all(staged_files), "bucket_key")
+    if materialize:
+        # Jobs that write the result read the candidates several times.
+        cand = cand.checkpoint()
+    keys = held_keys(held.get("products"), held.get("baskets"), held.get("transactions"))
+    return first_batch_rows(cand, KEY_COLUMNS, "batch", keys, materialize=materialize)
+
+
 def message_loads(messages: DataFrame, staged_files: DataFrame, held: dict[str, DataFrame],
                   window_seconds: int = 300, materialize: bool = False) -> dict[str, DataFrame]:
     """The load job's outcome.
@@ -138,22 +160,10 @@ def message_loads(messages: DataFrame, staged_files: DataFrame, held: dict[str,
     objects of all three types are parsed in one pass and the ordered
     insert-only rule runs once over (target, match key).
     """
-    delivered = decoded_messages(deliver_messages(messages, window_seconds))
-    counts = data_line_counts(staged_files).select("bucket_key", F.lit(True).alias("exists"), "rows")
-    msgs = delivered.select(
-        "message_id", "sent_at", "well_formed", "bucket_key",
-        route_key("bucket_key", TARGET_NAMES).alias("target"),
-    ).join(counts, "bucket_key", "left")
-    rejected = ~F.col("well_formed") | F.col("target").isNull() | F.col("exists").isNull()
-    msgs = msgs.withColumn("rejected", rejected)
+    msgs = routed_messages(deliver_messages(messages, window_seconds), staged_files)
     accepted = msgs.where(~F.col("rejected")).select(
         "message_id", "bucket_key", batch_order("sent_at", "message_id").alias("batch"))
-    cand = accepted.join(loadable_all(staged_files), "bucket_key")
-    if materialize:
-        # Jobs that write the result read the candidates several times.
-        cand = cand.checkpoint()
-    keys = held_keys(held.get("products"), held.get("baskets"), held.get("transactions"))
-    app = first_batch_rows(cand, KEY_COLUMNS, "batch", keys, materialize=materialize)
+    app = applied_rows(accepted, staged_files, held, materialize)
     out: dict[str, DataFrame] = {
         target: app.where(F.col("target") == target).select(
             "message_id", "bucket_key", *STAGED_COLUMNS[_TYPE_OF_TARGET[target]])

@@ -9,6 +9,8 @@ header is skipped. Files written by some tills lack the header line.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,27 +106,17 @@ def read_staged_files(spark, path: str, root: str | None = None) -> DataFrame:
     Each file is read whole (one row per object, the text untouched, CRLF
     kept), so every staged job runs on objects in a bucket as it does on
     the ``staged_files`` table. ``bucket_key`` is the path below ``root``
-    (default ``path``); files written by :func:`write_staged_objects` sit
-    in ``bucket_key=<key>`` folders, and the key is taken from that folder.
+    (default ``path``). Spark passes over files whose names start with ``_`` or ``.``.
     """
     base = (root or path).rstrip("/")
-    df = spark.read.text(path, wholetext=True)
-    # The file path is a URI (escaped once) of a folder whose name Spark
-    # escaped once more when it wrote the partition: decode twice.
-    file_path = F.url_decode(F.col("_metadata.file_path"))
-    folder_key = F.regexp_extract(file_path, r"bucket_key=([^/]*)/[^/]*$", 1)
-    relative = F.regexp_replace(file_path, "^(file:)?" + _escape(base) + "/?", "")
-    key = F.when(folder_key != "", F.url_decode(folder_key)).otherwise(relative)
+    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    # The file path is a URI, in which a plus sign stands for itself.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    local = "://" not in base or base.startswith("file:")
+    prefix = "^(file:)?/*" + re.escape(base.removeprefix("file:").lstrip("/")) if local else "^" + re.escape(base)
     return df.select(
-        key.alias("bucket_key"),
+        F.regexp_replace(file_path, prefix + "/+", "").alias("bucket_key"),
         F.lit(base).alias("bucket"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
         F.col("value").alias("content"),
     )
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)

@@ -1,16 +1,8 @@
-"""Writers: the raw archive, staged CSV objects, the load queue, the
-reject table and the insert-only warehouse.
-
-Every write is idempotent:
-
-* warehouse tables are partitioned by ``load_id``; a load writes its own
-  partition with dynamic overwrite and treats every *other* partition as
-  held, so a load that stopped half-way is simply run again and replaces
-  its partial output, and a replayed load appends nothing;
-* the archive adds an upload only if no archived upload has the same key
-  and content;
-* staged objects are partitioned by key with dynamic overwrite, so
-  publishing replaces only the keys being published.
+"""Writers: the raw archive, the outbox of the staging job and the insert-only warehouse.
+
+Every write can be repeated. The archive adds an upload only if no archived
+upload has the same key and content. Warehouse and outbox tables show a run's
+rows in all tables at once, see :class:`tillflow.sources.commits.CommittedTables`.
 """
 
 from __future__ import annotations
@@ -19,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import content
+from tillflow.operators.positions import running_totals
 from tillflow.session import checkpoint_root
+from tillflow.sources.commits import CommittedTables, path_exists
 
 WAREHOUSE_SCHEMAS = {
     "dw_products": "product_id string, product_name string, product_price double",
@@ -28,55 +22,71 @@ WAREHOUSE_SCHEMAS = {
                         "total_price double, payment_method string"),
 }
 TARGET_TABLE = {"products": "dw_products", "basket": "dw_basket", "transactions": "dw_transactions"}
+#: What loads report and set aside, kept beside the warehouse tables.
+LOAD_SCHEMAS = {
+    "versions": "version long, upload_id long",
+    "upload_counts": "upload_id long, target string, offered long, appended long",
+    "object_counts": "bucket_key string, data_type string, appended long",
+    "message_counts": "message_id long, bucket_key string, target string, rejected boolean, rows_read long, rows_appended long",
+    "message_outcomes": ("message_id long, group_id string, bucket_key string, tries int, loaded boolean, "
+                         "finished_at timestamp_ntz, rows_appended long, reason string"),
+    "open_messages": "message_id long, group_id string, sent_at timestamp_ntz, body string, first_try timestamp_ntz, tries int",
+    "recent_messages": "message_id long, group_id string, sent_at timestamp_ntz, body string",
+    "queue_runs": "load_id string, until timestamp_ntz",
+    "rejected_lines": "upload_id long, line_no int, reason string",
+    "rejected_objects": "kind string, ref string, bucket_key string, line_no int, reason string",
+}
+OUTBOX_SCHEMAS = {
+    "queue": "upload_id long, bucket_key string, data_type string, sent_at timestamp_ntz, body string",
+    "rejects": "upload_id long, line_no int, reason string",
+}
+SEED = "initial"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def outbox(spark: SparkSession, root: str) -> CommittedTables:
+    """Messages and rejected lines of the staging job."""
+    return CommittedTables(spark, root, OUTBOX_SCHEMAS)
 
 
-class Warehouse:
-    """Warehouse tables stored as Parquet under ``root``."""
+class Warehouse(CommittedTables):
+    """The products, basket and sales tables under ``root``, readable in every version.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    Version 0 holds the tables that the warehouse started from. Each upload that is
+    loaded makes one more, as does each run of another job.
+    """
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def __init__(self, spark: SparkSession, root: str):
+        versioned = {name: f"{schema}, version long" for name, schema in WAREHOUSE_SCHEMAS.items()}
+        super().__init__(spark, root, versioned | LOAD_SCHEMAS)
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Start the warehouse from existing tables (load id ``initial``),
-        unless a finished write has left its marker. What a stopped first load
-        left behind is replaced."""
-        for name, df in tables.items():
-            if not _exists(self.spark, f"{self.path(name)}/_SUCCESS"):
-                self.write(df.select(*[c.split()[0] for c in WAREHOUSE_SCHEMAS[name].split(", ")]),
-                           name, "initial")
-
-    def read(self, table: str) -> DataFrame:
-        schema = f"{WAREHOUSE_SCHEMAS[table]}, load_id string"
-        if not _exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema).drop("load_id")
-        return self.spark.read.schema(schema).parquet(self.path(table)).drop("load_id")
-
-    def held(self, table: str, load_id: str) -> DataFrame:
-        """Rows of every load except ``load_id`` (partition-pruned)."""
-        schema = f"{WAREHOUSE_SCHEMAS[table]}, load_id string"
-        if not _exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema).drop("load_id")
-        return (self.spark.read.schema(schema).parquet(self.path(table))
-                .where(F.col("load_id") != load_id).drop("load_id"))
-
-    def write(self, rows: DataFrame, table: str, load_id: str) -> None:
-        cols = [c.split()[0] for c in WAREHOUSE_SCHEMAS[table].split(", ")]
-        typed = rows.select(*[F.col(c).cast(t) for c, t in
-                              (x.split() for x in WAREHOUSE_SCHEMAS[table].split(", "))])
-        (typed.select(*cols).withColumn("load_id", F.lit(load_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(self.path(table)))
+        """Start the warehouse from existing tables, unless that has been done."""
+        if SEED not in self.runs():
+            self.load(SEED, tables, version=0)
+
+    def load(self, load_id: str, tables: dict[str, DataFrame], version: int | None = None) -> None:
+        """Add a load's rows to all tables at once, as one new version."""
+        version = self.version() + 1 if version is None else version
+        rows = {name: df.withColumn("version", F.lit(version)) if name in WAREHOUSE_SCHEMAS else df for name, df in tables.items()}
+        rows["versions"] = self.spark.createDataFrame([(version, None)], LOAD_SCHEMAS["versions"])
+        self.add(load_id, rows, version)
+
+    def table(self, name: str, version: int | None = None) -> DataFrame:
+        """A warehouse table as it is, or as it was in an earlier version."""
+        rows = self.read(name)
+        return (rows if version is None else rows.where(F.col("version") <= version)).drop("version")
+
+    def history(self) -> DataFrame:
+        """Each version with the upload that made it (null for other jobs), the
+        rows that each table holds in it, and its ``revenue``."""
+        names = {"products": "dw_products", "basket_rows": "dw_basket", "transactions": "dw_transactions"}
+        parts = [self.read(table).select("version", *[F.lit(int(n == name)).cast("long").alias(n) for n in names], (
+            F.col("total_price").try_cast("decimal(20,6)") if name == "transactions" else F.lit(None).cast("decimal(20,6)")).alias("revenue"))
+            for name, table in names.items()]
+        columns = [*names, "revenue"]
+        added = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("version").agg(*[F.sum(c).alias(c) for c in columns])
+        every = self.read("versions").join(added, "version", "left").fillna(0, columns)
+        return running_totals(every, "version", columns).select("version", "upload_id", *names, F.col("revenue").cast("double").alias("revenue"))
 
 
 def archive_uploads(spark: SparkSession, uploads: DataFrame, till_rows: DataFrame, archive_root: str) -> DataFrame:
@@ -93,34 +103,18 @@ def archive_uploads(spark: SparkSession, uploads: DataFrame, till_rows: DataFram
         "upload_id", "object_key", "uploaded_at", "lines", "fp")
     first = content.first_of_group(fps, ["object_key", "lines", "fp"]).where(
         F.col("upload_id") == F.col("first.upload_id")).drop("first")
-    if _exists(spark, index_path):
+    if path_exists(spark, index_path):
         known = spark.read.parquet(index_path).select("object_key", "lines", "fp")
         first = first.join(known, ["object_key", "lines", "fp"], "left_anti")
     first = first.checkpoint()
     missing = first.select("upload_id")
-    if _exists(spark, f"{lines_path}/_SUCCESS"):  # a run may have stopped between the two writes
+    if path_exists(spark, f"{lines_path}/_SUCCESS"):  # a run may have stopped between the two writes
         missing = missing.join(spark.read.parquet(lines_path).select("upload_id"), "upload_id", "left_anti").checkpoint()
     till_rows.join(missing, "upload_id", "left_semi").write.mode("append").parquet(lines_path)
     first.write.mode("append").parquet(index_path)
     return first.select("upload_id", "object_key", "uploaded_at", "lines")
 
 
-def write_staged_objects(lines: DataFrame, staged_root: str) -> None:
-    """Write staged CSV objects from (bucket_key, line_no, line) rows.
-
-    Each key becomes one CRLF-terminated text file in its own partition
-    folder; only the keys present in ``lines`` are replaced.
-    """
-    (lines.repartition("bucket_key").sortWithinPartitions("bucket_key", "line_no")
-     .select("bucket_key", F.col("line").alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("lineSep", "\r\n").partitionBy("bucket_key").text(staged_root))
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def jdbc_append(
     spark: SparkSession,
     rows: DataFrame,
@@ -158,7 +152,7 @@ def archive_raw_files(spark: SparkSession, path: str, archive_path: str) -> Data
     files = spark.read.format("binaryFile").load(path).select(
         "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "length",
         F.sha2("content", 256).alias("digest"), "content")
-    if _exists(spark, archive_path):
+    if path_exists(spark, archive_path):
         known = spark.read.parquet(archive_path).select("path", "digest")
         files = files.join(known, ["path", "digest"], "left_anti")
     checkpoint_root(spark)
