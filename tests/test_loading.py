@@ -197,3 +197,18 @@ def test_event_times_are_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [dt.datetime(2022, 3, 27, 1, 30), dt.datetime(2022, 7, 1, 9, 0),
                    dt.datetime(2022, 7, 1, 10, 0), None]
+
+
+def test_dedupe_across_stretches_of_time(spark, monkeypatch):
+    import random
+
+    from tillflow.operators import dedupe
+    monkeypatch.setattr(dedupe, "SPAN", 2)
+    rng, rows, at = random.Random(3), [], {"a": 0, "b": 0}
+    for i in range(400):  # bodies sent with gaps on both sides of the window
+        body = rng.choice("ab")
+        at[body] += rng.choice([1, 100, 299, 300, 301, 2000])
+        rows.append((i, pd.Timestamp(at[body], unit="s").to_pydatetime(), body))
+    df = spark.createDataFrame(rows, "message_id long, sent_at timestamp_ntz, body string").repartition(4)
+    got = sorted(r["message_id"] for r in dedupe.deliver_messages(df).collect())
+    assert got == sorted(model.deliver(rows))

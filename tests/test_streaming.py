@@ -98,3 +98,13 @@ def test_branch_revenue_stream_matches_sql(spark, small_dir):
     from tests.compare import assert_same
     from tillflow.plans.streams import STREAM_BRANCH_REVENUE_SQL, stream_branch_revenue
     assert_same(stream_branch_revenue(spark, small_dir), small_dir, STREAM_BRANCH_REVENUE_SQL)
+
+
+def test_a_repeated_epoch_without_rows_leaves_none(spark, tmp_path):
+    from tillflow.streaming.epochs import EpochTables
+    tables = EpochTables(spark, str(tmp_path))
+    tables.create("rejects", "line_no int")
+    for epoch in (1, 2):
+        tables.write(spark.createDataFrame([(epoch,)], "line_no int"), "rejects", epoch)
+    tables.write(spark.createDataFrame([], "line_no int"), "rejects", 2)
+    assert [tuple(r) for r in tables.read("rejects").collect()] == [(1, 1)]

@@ -143,14 +143,17 @@ def warehouse_products(sales: DataFrame) -> DataFrame:
     return normalize_products(sales, max_name_bytes=MAX_TEXT_BYTES)
 
 
-def normalized_rows(sales: DataFrame, legacy: bool = True) -> DataFrame:
-    """All three datasets of every upload from one pass over the sales.
+def normalized_rows(sales: DataFrame, legacy: bool = True, products: bool = True) -> DataFrame:
+    """All three datasets of every upload from one pass over the sales; without
+    ``products`` only the baskets and transactions.
 
     Each sale line yields one transaction row, and each of its priced items
     one product row and one basket row (a single generator, with the product
     key computed once per item). One aggregation then gives distinct
     transactions (with their first line), distinct products (with their
-    price text) and basket units per order and product. The legacy
+    price text) and basket units per order and product. The price text is
+    grouped by as well, which keeps this a hash aggregation; where two texts
+    come with one product, the smaller one stays. The legacy
     multiplier k -- valid sales per order key -- is a window sum over those
     aggregated rows, which stay few per key even for a hot order key.
 
@@ -179,7 +182,7 @@ def normalized_rows(sales: DataFrame, legacy: bool = True) -> DataFrame:
     def row(dt: str, **cols) -> F.Column:
         fields = {
             "data_type": F.lit(dt), "product_id": none_s, "product_name": none_s,
-            "product_price": none_m, "order_id": none_s, "branch_name": none_s,
+            "product_price": none_m, "price_text": none_s, "order_id": none_s, "branch_name": none_s,
             "order_time": none_t, "total_price": none_m, "payment_method": none_s,
         }
         fields.update(cols)
@@ -189,19 +192,19 @@ def normalized_rows(sales: DataFrame, legacy: bool = True) -> DataFrame:
              order_time=F.col("order_time"), total_price=F.col("total_price"),
              payment_method=F.col("payment_method"))
     prod = row("products", product_id=F.col("product_id"), product_name=F.col("product_name"),
-               product_price=F.col("product_price"))
+               product_price=F.col("product_price"), price_text=F.col("price_text"))
     bask = row("baskets", order_id=F.col("order_id"), product_id=F.col("product_id"))
     typed = keyed.select(
-        "upload_id", "line_no", "price_text",
-        F.inline(F.when(F.col("item").isNull(), F.array(tx)).otherwise(F.array(prod, bask))),
+        "upload_id", "line_no",
+        F.inline(F.when(F.col("item").isNull(), F.array(tx)).otherwise(F.array(prod, bask) if products else F.array(bask))),
     )
     keys = ["upload_id", "data_type", "product_id", "product_name", "product_price", "order_id",
             "branch_name", "order_time", "total_price", "payment_method"]
-    agg = typed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("line_no").alias("first_line"),
-        F.min("price_text").alias("price_text"),
-    )
+    agg = typed.groupBy(*keys, "price_text").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line"))
+    if products:
+        # Its keys begin with those of the window below, so both share one exchange and one sort.
+        same = Window.partitionBy("upload_id", "order_id", *keys[1:5]).orderBy("price_text")
+        agg = agg.withColumn("text_no", F.row_number().over(same)).where("text_no = 1 OR data_type <> 'products'")
     if legacy:
         k = F.sum(F.when(F.col("data_type") == "transactions", F.col("n"))).over(
             Window.partitionBy("upload_id", "order_id"))
@@ -210,8 +213,7 @@ def normalized_rows(sales: DataFrame, legacy: bool = True) -> DataFrame:
         quantity = F.when(F.col("data_type") == "baskets", F.col("n"))
     return agg.select(
         "upload_id", "data_type", "product_id", "product_name", "product_price",
-        F.when(F.col("data_type") == "products", F.col("price_text")).alias("price_text"),
-        "order_id", quantity.cast("int").alias("quantity"),
+        "price_text", "order_id", quantity.cast("int").alias("quantity"),
         "branch_name", "order_time", "total_price", "payment_method",
         F.when(F.col("data_type") == "transactions", F.col("first_line")).alias("first_line"),
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.positions import number_rows
 from tillflow.sources.tables import Tables
 
 
@@ -63,23 +64,25 @@ def _product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"))
 
 
+def _worst(sales: DataFrame, k: int | None, *order: str) -> DataFrame:
+    """``sales`` with their ``rank``; a whole catalogue is ranked range by range."""
+    if k is None:
+        return number_rows(sales, "rank", *order).withColumn("rank", F.col("rank").cast("int"))
+    return sales.orderBy(*order).limit(k).withColumn("rank", _rank(*map(F.col, order)))
+
+
 def worst_products_by_units(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
     """Products by units sold, worst first, unsold products included."""
-    s = _product_sales(spark, base_dir)
-    out = s.select(
-        "product_id", "product_name", "units",
-        (F.col("units") * F.col("product_price")).cast("double").alias("revenue"),
-        _rank(F.asc("units"), F.asc("product_id")).alias("rank"))
-    return out if k is None else out.where(F.col("rank") <= k)
+    revenue = (F.col("units") * F.col("product_price")).cast("double").alias("revenue")
+    s = _product_sales(spark, base_dir).select("product_id", "product_name", "units", revenue)
+    return _worst(s, k, "units", "product_id")
 
 
 def worst_products_by_revenue(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
     """Products by revenue, worst first; a null price counts as no revenue."""
-    s = _product_sales(spark, base_dir).withColumn(
-        "revenue", F.coalesce(F.col("units") * F.col("product_price"), F.lit(0.0)).cast("double"))
-    out = s.select("product_id", "product_name", "units", "revenue",
-                   _rank(F.asc("revenue"), F.asc("units"), F.asc("product_id")).alias("rank"))
-    return out if k is None else out.where(F.col("rank") <= k)
+    revenue = F.coalesce(F.col("units") * F.col("product_price"), F.lit(0.0)).cast("double").alias("revenue")
+    s = _product_sales(spark, base_dir).select("product_id", "product_name", "units", revenue)
+    return _worst(s, k, "revenue", "units", "product_id")
 
 
 def average_spend(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def legacy_tables(till_rows: DataFrame) -> dict[str, DataFrame]:
     multiplier needs no second scan of the sales.
     """
     sales = cleaning.clean_sales(till_rows, legacy=True)
-    rows = normalize.normalized_rows(sales, legacy=True)
+    rows = normalize.normalized_rows(sales, legacy=True, products=False)
     return {
         "products": normalize.normalize_products(sales, max_name_bytes=MAX_TEXT_BYTES),
         "basket": rows.where(F.col("data_type") == "baskets").select(*BASKET_COLUMNS),
