@@ -30,6 +30,39 @@ def test_nearest_with_exact_bounds(spark):
     assert vp_search.nearest(table.where("false"), table).count() == 0
 
 
+def test_ties_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(vp_search, "SHARD", 150)
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(1200, 6))
+    vectors[::3] = vectors[1] * rng.integers(1, 2000, 400)[:, None]  # equal directions, different lengths
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(5)
+    queries = table.where("vec_id % 50 = 0")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def found(relax):
+        got = {}
+        for r in vp_search.nearest(table.union(table), queries, relax=relax).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+        return got
+    exact, relaxed, right = found(1.0), found(vp_search.RELAX), 0
+    for query in range(0, 1200, 50):
+        score = unit @ unit[query]
+        score[query] = -2
+        best = np.sort(score)[::-1][:5]
+        assert np.allclose([s for _, s in exact[query]], best, atol=1e-12)
+        assert exact[query] == sorted(exact[query], key=lambda x: (-x[1], x[0]))
+        right += len({v for v, _ in exact[query]} & {v for v, _ in relaxed[query]})
+    assert right >= 0.9 * 5 * 24
+
+
+def test_equal_scores_in_order_of_id(spark):
+    # Powers of two keep the cosines of scaled copies exactly equal.
+    rows = [(i, [float(2 ** (i % 7)), 0.0, float(2 ** (i % 7))]) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    got = vp_search.nearest(table, table.where("vec_id = 3"), relax=1.0).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 2, 4, 5]
+
+
 def test_pages_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ b", "<p>é</p>", "x"), (2, None, "<p>é</p>", "x"), (3, "u", None, "x"), (4, "u", "", "x"), (5, "u", "own\r\n\r\n", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, sha1 string")

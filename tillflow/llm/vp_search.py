@@ -3,10 +3,15 @@
 Unit vectors' distances obey the triangle inequality, so a subtree whose points
 all lie beyond a query's best distance is passed over. ``relax`` of 1 keeps
 that bound exact; larger values pass over more and may miss some neighbours.
+
+A shard's tree is built once, by the task that holds the shard; the queries then
+stream past it in batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,91 +21,139 @@ from pyspark.sql.window import Window
 from tillflow.sources.tables import read_table
 
 #: Vectors of a shard, and queries that search it at once.
-SHARD, QUERIES = 16_384, 2048
+SHARD, QUERIES = 16_384, 1024
 LEAF = 128
 RELAX = 1.15
+#: Rounding errors of cosines and of the distances worked out from them. Ties lie within them.
+COSINE_ERROR, DISTANCE_ERROR = 1e-12, 2e-6
+#: Pairs of vectors whose exact cosine is taken at once.
+PAIRS = 100_000
+
+_FOUND = "query_id long, vec_id long, score double"
+
+
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances between unit vectors."""
+    return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+
+
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each row of ``a`` and the row of ``b`` beside it, equal for equal rows."""
+    parts = [(a[i:i + PAIRS], b[i:i + PAIRS]) for i in range(0, len(a), PAIRS)]
+    return np.concatenate([(x * y).sum(axis=1) / (np.sqrt((x * x).sum(axis=1)) * np.sqrt((y * y).sum(axis=1))) for x, y in parts] or [np.zeros(0)])
+
+
+class Best:
+    """The ``k`` best points found so far for each query: highest cosine first, then smallest id."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.own, self.vectors, self.units = ids, vectors, unit(vectors)
+        self.scores, self.ids = np.full((len(ids), k), -np.inf), np.full((len(ids), k), np.iinfo(np.int64).max)
+
+    def reach(self, on: np.ndarray) -> np.ndarray:
+        """The distance up to which a point may still be among the best."""
+        return np.sqrt(np.maximum(2 - 2 * np.maximum(self.scores[on, -1], -1), 0)) + DISTANCE_ERROR
+
+    def add(self, on: np.ndarray, ids: np.ndarray, vectors: np.ndarray, units: np.ndarray) -> None:
+        """Compare some queries with some points; only pairs that may count are worked out exactly."""
+        k = self.scores.shape[1]
+        close = self.units[on] @ units.T >= self.scores[on, -1:] - COSINE_ERROR
+        query, point = np.nonzero(close & (self.own[on][:, None] != ids[None, :]))
+        if not len(query):
+            return
+        some, query = np.unique(query, return_inverse=True)
+        of = on[some]
+        which = np.concatenate([query, np.repeat(np.arange(len(some)), k)])
+        scores = np.concatenate([cosines(self.vectors[of[query]], vectors[point]), self.scores[of].reshape(-1)])
+        found = np.concatenate([ids[point], self.ids[of].reshape(-1)])
+        order = np.lexsort((found, -scores, which))
+        first = np.searchsorted(which[order], np.arange(len(some)))
+        keep = order[first[:, None] + np.arange(k)]
+        self.scores[of], self.ids[of] = scores[keep], found[keep]
 
 
 class VPTree:
-    """A tree over unit vectors: each node splits its points by the distance
-    from a vantage point, at the median."""
+    """A tree over vectors: each node splits its points by the distance from a vantage point, at the median."""
 
-    def __init__(self, points: np.ndarray):
-        self.points = points
-        self.root = self._node(np.arange(len(points)))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors, self.units = ids, vectors, unit(vectors)
+        self.root = self._node(np.arange(len(ids)))
 
     def _node(self, rows: np.ndarray):
         if len(rows) <= LEAF:
             return rows
-        vantage = self.points[rows[len(rows) // 2]]
-        away = distances(vantage[None, :], self.points[rows])[0]
+        vantage = self.units[rows[len(rows) // 2]]
+        away = distances(vantage[None, :], self.units[rows])[0]
         order = np.argsort(away, kind="stable")
         half = len(rows) // 2
         near, far = order[:half], order[half:]
         return (vantage, (0.0, float(away[near[-1]])), self._node(rows[near]),
                 (float(away[far[0]]), float(away[far[-1]])), self._node(rows[far]))
 
-    def search(self, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and distances of about the ``k`` nearest points of each query; -1 and infinity fill up."""
-        rows, best = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
-
-        def leaf(node: np.ndarray, on: np.ndarray) -> None:
-            away = np.concatenate([best[on], distances(queries[on], self.points[node])], axis=1)
-            ids = np.concatenate([rows[on], np.broadcast_to(node, (len(on), len(node)))], axis=1)
-            keep = np.argpartition(away, k - 1, axis=1)[:, :k] if away.shape[1] > k else np.arange(away.shape[1])[None, :]
-            best[on], rows[on] = np.take_along_axis(away, keep, 1), np.take_along_axis(ids, keep, 1)
-
+    def search(self, best: Best, relax: float) -> None:
+        """Offer every query the points that may be among its best."""
         def visit(node, on: np.ndarray) -> None:
             """Each query goes first where it lies, then where its bound still lets it."""
             if isinstance(node, np.ndarray):
-                leaf(node, on)
+                best.add(on, self.ids[node], self.vectors[node], self.units[node])
                 return
             vantage, near, inner, far, outer = node
-            away = distances(queries[on], vantage[None, :])[:, 0]
+            away = distances(best.units[on], vantage[None, :])[:, 0]
             inside = away <= (near[1] + far[0]) / 2
             for first, span, child in ((inside, near, inner), (~inside, far, outer),
                                        (~inside, near, inner), (inside, far, outer)):
-                least = np.maximum(np.maximum(span[0] - away, away - span[1]), 0)
-                go = first & (relax * least <= best[on].max(axis=1) + 1e-9)
+                least = np.maximum(np.maximum(span[0] - away, away - span[1]) - DISTANCE_ERROR, 0)
+                go = first & (relax * least <= best.reach(on))
                 if go.any():
                     visit(child, on[go])
 
-        visit(self.root, np.arange(len(queries)))
-        return rows, best
+        visit(self.root, np.arange(len(best.own)))
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Euclidean distances between unit vectors."""
-    return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
+def few_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out repeated rows and, of equal vectors, all but those with the ``most`` smallest ids."""
+    _, group = np.unique(vectors, axis=0, return_inverse=True)
+    order = np.lexsort((ids, group := group.reshape(-1)))
+    order = order[np.append(True, (np.diff(group[order]) != 0) | (np.diff(ids[order]) != 0))]
+    starts = np.flatnonzero(np.append(True, np.diff(group[order]) != 0))
+    place = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+    return ids[order[place < most]], vectors[order[place < most]]
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
 def _search(k: int, relax: float):
-    def run(shard: pa.Table, queries: pa.Table) -> pa.Table:
-        out = {"query_id": [], "vec_id": [], "score": []}
-        if shard.num_rows and queries.num_rows:
-            stack = lambda t: np.array(t.column("vector").to_pylist(), np.float64).reshape(t.num_rows, -1)
-            ids, vectors = shard.column("vec_id").to_numpy(), stack(shard)
-            order = np.argsort(ids, kind="stable")
-            ids, vectors = ids[order], vectors[order]
-            # Copies of a vector are one point; the smallest k + 1 ids stand for them all.
-            _, first, of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-            copies: dict[int, list[int]] = {}
-            for row, point in enumerate(of.reshape(-1).tolist()):
-                if len(same := copies.setdefault(point, [])) <= k:
-                    same.append(row)
-            unit = lambda v: v / np.sqrt((v * v).sum(axis=1, keepdims=True))
-            asked, own = stack(queries), queries.column("vec_id").to_numpy()
-            found, _ = VPTree(unit(vectors[first])).search(unit(asked), k + 1, relax)
-            for query, vector, points in zip(own.tolist(), asked, found.tolist()):
-                rows = np.array([r for p in points if p >= 0 for r in copies[p]], np.int64)
-                rows = rows[ids[rows] != query]
-                near = vectors[rows]
-                score = (near * vector).sum(axis=1) / (np.sqrt((near * near).sum(axis=1)) * np.sqrt((vector * vector).sum()))
-                top = np.lexsort((ids[rows], -score))[:k]
-                out["query_id"] += [query] * len(top)
-                out["vec_id"] += ids[rows[top]].tolist()
-                out["score"] += score[top].tolist()
-        return pa.table(out, schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by shard, and in each shard its points before the queries."""
+        shard, points, tree = None, [], None
+        for batch in batches:
+            part = np.stack([batch.column(c).to_numpy() for c in ("size", "shard", "asks")], axis=1)
+            cuts = [0, *(np.flatnonzero((part[1:] != part[:-1]).any(axis=1)) + 1).tolist(), len(part)]
+            for begin, end in zip(cuts, cuts[1:]):
+                if begin == end:
+                    continue
+                size, number, asks = part[begin].tolist()
+                if (size, number) != shard:
+                    shard, points, tree = (size, number), [], None
+                rows = batch.slice(begin, end - begin)
+                ids, vectors = rows.column("vec_id").to_numpy(), _vectors(rows.column("vector"))
+                if not asks:
+                    points.append((ids, vectors))
+                elif points:
+                    tree = tree or VPTree(*few_copies(*(np.concatenate(x) for x in zip(*points)), k + 1))
+                    for at in range(0, len(ids), QUERIES):
+                        best = Best(ids[at:at + QUERIES], vectors[at:at + QUERIES], k)
+                        tree.search(best, relax)
+                        good = np.isfinite(best.scores)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.repeat(best.own, good.sum(axis=1))), pa.array(best.ids[good]), pa.array(best.scores[good])],
+                            names=["query_id", "vec_id", "score"])
     return run
 
 
@@ -118,20 +171,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = R
         df = df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
         good = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return (df.where(F.col("vec_id").isNotNull() & good & F.exists("vector", lambda x: x != 0))
-                .dropDuplicates(["vec_id", "vector"]).withColumn("size", F.size("vector")))
+                .withColumn("size", F.size("vector")))
 
     vectors, queries = usable(vectors), usable(queries)
-    spread = lambda df, each: df.agg((F.count("*") / each + 1).cast("long")).first()[0]
-    shards, blocks = spread(vectors, SHARD), spread(queries, QUERIES)
-    # Each shard meets each block of queries once; both are of bounded size.
-    points = (vectors.withColumn("shard", F.expr(f"pmod(xxhash64(vec_id), {shards})"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    asked = (queries.withColumn("block", F.expr(f"pmod(xxhash64(vec_id), {blocks})").cast("int"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
-    keys = ["shard", "block", "size"]
-    points = points.withColumn("block", F.col("block").cast("int"))
-    found = (points.groupBy(*keys).cogroup(asked.groupBy(*keys))
-             .applyInArrow(_search(k, relax), "query_id long, vec_id long, score double"))
+    shards = vectors.agg((F.count("*") / SHARD + 1).cast("long")).first()[0]
+    points = vectors.select("size", F.expr(f"pmod(xxhash64(vec_id), {shards})").alias("shard"), F.lit(0).alias("asks"), "vec_id", "vector")
+    asked = queries.select("size", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(1).alias("asks"), "vec_id", "vector")
+    found = (points.unionByName(asked).repartition("size", "shard").sortWithinPartitions("size", "shard", "asks")
+             .mapInArrow(_search(k, relax), _FOUND))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
