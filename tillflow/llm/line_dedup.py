@@ -1,8 +1,8 @@
 """Remove boilerplate: lines that many sites share.
 
 A HyperLogLog sketch of the sites of each line, merged by aggregation, tells
-roughly how far the line has spread. Lines near the threshold get an exact
-count. A line on enough sites stays where it comes first, in the smallest
+roughly how far the line has spread. Only lines near the threshold have their
+sites counted. A line on enough sites stays where it comes first, in the smallest
 ``doc_id``, and goes everywhere else, so no content is lost as a whole.
 
 A short line such as "And." reaches many sites by chance. It goes only where
@@ -23,6 +23,8 @@ from tillflow.sources.tables import read_table
 SITES, SHARE = 5, 0.001
 #: A line is short if it has fewer words and fewer characters; some scripts don't part words.
 WORDS, CHARACTERS = 3, 16
+#: What may stand around a line: ASCII white space, no-break and ideographic spaces.
+BLANK = " \t\x0b\f\r\u00a0\u3000"
 #: Sketches have 2**8 registers and err by 6.5 %; within this share of the threshold they don't decide.
 REGISTERS, MARGIN = 8, 0.3
 
@@ -31,7 +33,7 @@ def keyed_lines(text: Column) -> Column:
     """The lines of a text that aren't blank, each with its place, its hash and
     its ``keys``: null alone for a long line, and for a short one a hash of it
     with the line before and one with the line after, as far as there are any."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line"))),
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), F.trim(line, F.lit(BLANK)).alias("line"))),
                      lambda x: x["line"] != "")
     around = F.arrays_zip(lines.alias("here"), F.concat(F.array(F.lit(None)), lines["line"]).alias("before"),
                           F.slice(lines["line"], F.lit(2), F.greatest(F.size(lines), F.lit(0))).alias("after"))
@@ -56,30 +58,31 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITES,
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "lines")
-    docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64("doc_id", "text"))
-    (docs.select("_row", "doc_id", F.xxhash64(site).alias("site"), F.inline(keyed_lines(F.col("text"))))
-     .select("_row", "doc_id", "site", "at", "line", F.explode("keys").alias("key")).write.parquet(f"{folder}/lines"))
+    own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    # The caller's columns stay in a struct of their own, so none can clash.
+    rows = docs.select(F.struct(*own).alias("row"), F.xxhash64("doc_id", "text").alias("id"))
+    (docs.select(F.xxhash64("doc_id", "text").alias("id"), "doc_id", F.xxhash64(site).alias("site"), F.inline(keyed_lines(F.col("text"))))
+     .select("id", "doc_id", "site", "at", "line", F.explode("keys").alias("key")).write.parquet(f"{folder}/lines"))
     lines = spark.read.parquet(f"{folder}/lines").withColumn("key", F.coalesce("key", "line"))
     sites = max(sites, ceil(share * docs.select(F.xxhash64(site)).distinct().count()))
 
-    pairs = lines.groupBy("key", "site").agg(F.min(F.struct("doc_id", "_row", "at")).alias("first"), F.min("line").alias("line"))
-    spread = (pairs.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("about"),
-                                       F.min("first").alias("first"), F.min("line").alias("line"))
-              .where(F.col("about") >= sites * (1 - MARGIN)))
+    spread = (lines.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("about"),
+                                       F.min(F.struct("doc_id", "id", "at")).alias("first"), F.min("line").alias("line"))
+              .where(F.col("about") >= sites * (1 - MARGIN)).checkpoint())
     near = spread.where(F.col("about") < sites * (1 + MARGIN)).select("key")
-    exact = pairs.join(near, "key", "left_semi").groupBy("key").agg(F.count("*").alias("sites"))
+    exact = lines.join(near, "key", "left_semi").select("key", "site").distinct().groupBy("key").agg(F.count("*").alias("sites"))
     shared = (spread.join(exact, "key", "left").where(F.coalesce("sites", "about") >= sites)
               .select("key", F.min("first").over(Window.partitionBy("line")).alias("first")))
 
-    gone = (lines.join(shared, "key").where((F.col("_row") != F.col("first._row")) | (F.col("at") != F.col("first.at")))
-            .groupBy("_row").agg(F.collect_set("at").alias("_gone")))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at))
-    columns = [c for c in docs.columns if c != "_row"]
-    return (docs.join(gone, "_row", "left")
-            .withColumns({"n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)) * F.col("text").isNotNull().cast("int"),
-                          "n_removed": F.coalesce(F.when(F.col("_gone").isNotNull(), F.size("_gone")), F.lit(0)),
-                          "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))})
-            .select(*columns, "n_lines", "n_removed"))
+    gone = (lines.join(shared, "key").where((F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at")))
+            .groupBy("id").agg(F.collect_set("at").alias("gone")))
+    text = F.col("row.text")
+    kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("gone", at))
+    new = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return rows.join(gone, "id", "left").select(
+        *[new.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in own],
+        F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))).alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
