@@ -1,15 +1,16 @@
 """Recognise licences by their sentences.
 
 Known licence sentences are looked up in the normalised text wherever a
-sentence may begin, however its lines are wrapped. The identifiers found, in the text's order, are then matched against
-rules: a licence is present where all its sentences follow each other. Other
-sentences may stand between them.
+sentence may begin, however its lines are wrapped. Where wordings differ only in a
+name or a turn of phrase, one wording stands for all. The identifiers found, in
+the text's order, are then matched against rules: a licence is present where all
+its sentences follow each other. Other sentences may stand between them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,6 @@ SENTENCES = {
     "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
                   "alter it and redistribute it freely, subject to the following restrictions:",
     "mit-line": "Released under the MIT License.",
-    "mit-line-2": "Licensed under the MIT License.",
     "cc-by-nc-line": "Licensed under CC BY-NC 4.0.",
     "cc-by-line": "Licensed under CC BY 4.0.",
     "cc-by-sa-line": "Licensed under CC BY-SA 4.0.",
@@ -64,7 +64,6 @@ SENTENCES = {
 RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-line",)),
-    ("MIT", ("mit-line-2",)),
     ("ISC", ("isc-grant",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -105,22 +104,51 @@ for _spdx, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
     SENTENCES[f"cc-{_spdx.lower()}-notice"] = f"This work is licensed under a Creative Commons {_name} 4.0 International License."
     RULES += ((f"CC-{_spdx}-4.0", (f"cc-{_spdx.lower()}-notice",)),)
-#: A licence with more sentences hides these where both match.
+#: Licences by the names that other short statements call them.
+for _spdx, _names in (("MIT", ("MIT License (MIT)", "MIT")), ("Apache-2.0", ("Apache License 2.0", "Apache 2.0 License")),
+                      ("BSD-2-Clause", ("BSD 2-Clause License", "Simplified BSD License")),
+                      ("BSD-3-Clause", ("BSD 3-Clause License", "New BSD License")), ("ISC", ("ISC License",)),
+                      ("MPL-2.0", ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0")),
+                      ("GPL-2.0-only", ("GNU General Public License v2.0",)), ("GPL-3.0-only", ("GNU General Public License v3.0",))):
+    for _number, _name in enumerate(_names, 1):
+        SENTENCES[f"{_spdx.lower()}-name-{_number}"] = f"Licensed under the {_name}."
+        RULES += ((_spdx, (f"{_spdx.lower()}-name-{_number}",)),)
+#: The line by which a source file names its licence; older files leave out ``-only`` or write a plus sign.
+for _spdx in dict.fromkeys(name for name, _ in RULES):
+    for _form, _text in {"": _spdx, "-old": _spdx.removesuffix("-only").replace("-or-later", " plus")}.items():
+        if not _form or _text != _spdx:
+            SENTENCES[f"spdx-{_spdx.lower()}{_form}"] = f"SPDX-License-Identifier: {_text}"
+            RULES += ((_spdx, (f"spdx-{_spdx.lower()}{_form}",)),)
+#: A licence with more sentences hides these where both match the same ones.
 HIDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
+#: Wordings that may replace each other in a sentence, as its normalised words, and the one that stands for them.
+WORDINGS = (
+    ("neither the name of (?:[a-z0-9]+ ){1,16}?nor the names? of (?:its |the |any )?contributors", "neither name nor contributors"),
+)
+#: The same for the words with which a sentence begins.
+OPENINGS = (
+    ("(?:this [a-z]+ is )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:the )?", "licensed under "),
+)
 #: Where a sentence may begin or end: at white space after a mark, at a line without words, and before a line that starts
 #: with a capital. Known sentences may run on over such places.
 _ENDS = r"[.!?;:][\"')\]]{0,3}\s|\n[^\p{L}\p{N}\n]*+(?:\n|(?=\p{Lu}))"
 #: Stands for such a place in a normalised text.
 _END = "\x1e"
+_GAP = f"[ {_END}]++"
 
 
-def words(sentence: str) -> list[str]:
-    """The words by which sentences are compared: marks, case and line breaks don't count."""
-    return re.findall("[a-z0-9]+", sentence.lower())
+def words(sentence: str) -> str:
+    """The words by which sentences are compared: marks, case, line breaks and equal wordings don't count."""
+    text = " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+    for wording, one in WORDINGS:
+        text = re.sub(wording, one, text)
+    for opening, one in OPENINGS:
+        text = re.sub(f"^{opening}", one, text)
+    return text
 
 
-def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: Iterable[tuple[str, tuple[str, ...]]] = RULES,
+def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: Sequence[tuple[str, tuple[str, ...]]] = RULES,
                   hides: dict[str, str] = HIDES) -> DataFrame:
     """Add ``sentence_ids``, the known sentences of each text in order, and
     ``licences``, the SPDX identifiers they prove, sorted. Columns of these names
@@ -130,22 +158,31 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
     Pass ``SENTENCES | {...}`` and ``(*RULES, ...)`` to know more licences.
     Identifiers of sentences hold no spaces.
     """
-    by_words = {" ".join(words(text)): name for name, text in sentences.items()}
+    by_words = {words(text): name for name, text in sentences.items()}
     known = F.create_map(*[F.lit(x) for item in by_words.items() for x in item])
     longest_first = sorted(by_words, key=len, reverse=True)
-    gap = f"[ {_END}]++"
+    spaced = lambda text: text.replace(" ", _GAP)
     # The number of a list item may stand in front.
-    sentence = f"{_END} ?(?:[0-9]{{1,2}} )?(?=({'|'.join(s.replace(' ', gap) for s in longest_first)}) ?{_END})"
-    text = F.lower(F.regexp_replace(F.concat(F.lit("\n\n"), "text", F.lit("\n\n")), _ENDS, _END))
-    found = F.regexp_extract_all(F.regexp_replace(text, f"[^a-z0-9{_END}]+", " "), F.lit(sentence), F.lit(1))
-    ids = F.transform(found, lambda s: F.element_at(known, F.regexp_replace(s, gap, " ")))
+    sentence = f"{_END} ?(?:[0-9]{{1,2}} )?(?=({'|'.join(map(spaced, longest_first))}) ?{_END})"
+    # A line with a licence identifier is a sentence, whatever stands before or after it.
+    text = F.regexp_replace(F.concat(F.lit("\n\n"), "text", F.lit("\n\n")), r"SPDX-License-Identifier:[^\n]*+", "\n\n$0\n\n")
+    text = F.regexp_replace(text, r"(?<=GPL-[0-9]\.[0-9])\+", " plus")
+    text = F.regexp_replace(F.lower(F.regexp_replace(text, _ENDS, _END)), f"[^a-z0-9{_END}]+", " ")
+    for wording, one in WORDINGS:
+        text = F.regexp_replace(text, spaced(wording), one)
+    for opening, one in OPENINGS:
+        text = F.regexp_replace(text, f"{_END} ?{spaced(opening)}", f"{_END}{one}")
+    ids = F.transform(F.regexp_extract_all(text, F.lit(sentence), F.lit(1)), lambda s: F.element_at(known, F.regexp_replace(s, _GAP, " ")))
     docs = docs.withColumn("sentence_ids", F.coalesce(ids, F.array().cast("array<string>")))
-    chain = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    found = F.array(*[F.when(chain.contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in rules])
-    found = F.array_sort(F.array_distinct(F.array_compact(found)))
+
+    inside = lambda ids: "".join(f" {x} " for x in ids)
+    chain = F.array_join(F.transform("sentence_ids", lambda x: F.concat(F.lit(" "), x, F.lit(" "))), "")
+    rest = {less: chain for less in hides.values()}  # what other licences leave of the text's sentences
     for name, less in hides.items():
-        found = F.when(F.array_contains(found, name), F.array_remove(found, less)).otherwise(found)
-    return docs.withColumn("licences", found)
+        for rule in (ids for n, ids in rules if n == name):
+            rest[less] = F.replace(rest[less], F.lit(inside(rule)), F.lit("|"))
+    found = F.array(*[F.when(rest.get(name, chain).contains(inside(rule)), F.lit(name)) for name, rule in rules])
+    return docs.withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(found))))
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
