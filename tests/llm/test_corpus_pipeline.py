@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_corpus_operators import edited, prose
 
@@ -12,3 +16,56 @@ def test_one_row_of_each_group_and_documents_without_id(spark):
     kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(r.text for r in kept) == sorted([base, lone, prose(3, 300), prose(4, 300)])
     assert {r.doc_id for r in kept if r.doc_id < 2**62} == {3, 7} and len({r.doc_id for r in kept}) == 4
+
+
+SCHEMA = "doc_id long, text string, source string, lang string, score string, rest string, row string, n_removed string"
+
+
+def table(spark, rows: list):
+    """Documents of which each names its source and language; the other columns clash with the operators' own."""
+    return spark.createDataFrame([(*r, "mine", "mine", "mine", "mine") for r in rows], SCHEMA).repartition(3)
+
+
+def whole(kept, docs) -> list:
+    """The ids and texts kept, after a look at the other columns."""
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert all(set(r[4:]) == {"mine"} for r in rows)
+    return sorted([(r.doc_id, r.text) for r in rows], key=repr)
+
+
+def test_languages_that_were_not_learned_go(spark):
+    # Made-up languages: each has its own syllables.
+    syllables = {"aa": ["lo", "mi", "tar"], "bb": ["schu", "zen", "ik"]}
+    text = lambda i, parts: "".join(random.Random(i).choices([*parts, " "], k=90))
+    rows = [(i, text(i, syllables[lang]), "s", lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    odd = [(500, None, "s", "aa"), (501, "", "s", None), (502, "12 !", "s", "bb"), (7, text(900, syllables["aa"]), "s", None)]
+    docs = table(spark, rows + odd + rows[:1])
+    kept = whole(corpus_pipeline.keep_known_languages(spark, docs, ""), docs)
+    assert kept == sorted([(r[0], r[1]) for r in rows + odd[3:] + rows[:1]], key=repr)
+
+
+def test_shared_lines_go_and_other_columns_stay(spark):
+    docs = table(spark, [(i % 3, f"{prose(i, 9)}\nA line that all of these sites share", f"s{i}", "x") for i in range(8)] + [(9, None, "s1", "x"), (9, "", None, "x")])
+    kept = whole(corpus_pipeline.drop_shared_lines(spark, docs, ""), docs)
+    assert len(kept) == 10 and sum("share" in (text or "") for _, text in kept) == 1
+    counted = corpus_pipeline.drop_shared_lines(spark, docs.withColumn("n_chars", F.lit(-1)), "")
+    assert counted.where("n_chars <> length(text)").count() == 0
+
+
+def test_one_id_on_different_texts(spark, tmp_path):
+    base, clean = prose(1, 300), prose(2, 300)
+    docs = table(spark, [(1, clean, "s", "x"), (1, edited(base, [7]), "s", "x"), (2, base, "s", "x"), (3, None, "s", "x"), (4, "", "s", "x")])
+    kept = whole(corpus_pipeline.keep_one_of_near_copies(spark, docs, ""), docs)
+    assert kept == sorted([(1, clean), (1, edited(base, [7])), (3, None), (4, "")], key=repr)
+    spark.createDataFrame([(1, base[:400])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = whole(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)), docs)
+    assert kept == sorted([(1, clean), (3, None), (4, "")], key=repr)
+
+
+def test_all_stages(spark, tmp_path):
+    rows = [(i, prose(i, 200), f"s{i}", "x", 0) for i in range(30)]
+    spark.createDataFrame(rows + rows[:3], "doc_id long, text string, source string, lang string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, rows[4][1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in packed if r.piece == 0) == [i for i in range(30) if i != 4]

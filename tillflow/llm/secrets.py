@@ -22,12 +22,17 @@ from tillflow.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of ``pattern`` whose ``group`` has at least ``least`` characters."""
+    """Matches of ``pattern`` whose ``group`` has at least ``least`` characters.
+
+    With ``tail``, the automaton looks for ``pattern`` alone and a match goes on with
+    ``tail``. Long bodies that may hold other rules' beginnings would multiply its states.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
+    tail: str = ""
 
 
 def either_case(word: str) -> str:
@@ -35,11 +40,25 @@ def either_case(word: str) -> str:
 
 
 _NAMES = "|".join([*map(either_case, ("password", "passwd", "secret", "token")), either_case("api") + "_?" + either_case("key")])
-RULES = (
+#: What a secret looks like whoever issued it.
+BASE_RULES = (
     Rule("assign", rf"""({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+#: Formats that issuers of tokens and keys have published.
+ISSUED_RULES = (
+    Rule("github", "gh[opsur]_", tail="[A-Za-z0-9]+", least=40),
+    Rule("github_fine", "github_pat_", tail="[A-Za-z0-9_]+", least=60),
+    Rule("gitlab", "glpat-", tail="[A-Za-z0-9_-]+", least=26),
+    Rule("slack", "xox[abeoprs]-", tail="[A-Za-z0-9-]+", least=20),
+    Rule("google", "AIza", tail="[A-Za-z0-9_-]+", least=39),
+    Rule("stripe", "[rs]k_live_", tail="[A-Za-z0-9]+", least=24),
+    Rule("npm", "npm_", tail="[A-Za-z0-9]+", least=40),
+    Rule("jwt", "eyJ", tail=r"[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=40),
+    Rule("private_key", "-----BEGIN ", tail="([A-Z]+ )?PRIVATE KEY( BLOCK)?-----"),
+)
+RULES = BASE_RULES + ISSUED_RULES
 
 #: Stands between texts; no UTF-8 text holds this byte.
 BETWEEN = 0xFF
@@ -47,7 +66,8 @@ BETWEEN = 0xFF
 
 class Scanner:
     def __init__(self, rules: tuple[Rule, ...]):
-        self.rules, self.patterns = rules, [re.compile(r.pattern) for r in rules]
+        self.rules, self.patterns = rules, [re.compile(r.pattern + r.tail) for r in rules]
+        self.tails = [re.compile(r.tail.encode()) for r in rules]
         self.all = Automaton([r.pattern for r in rules])
         self.back = [Automaton([r.pattern], anywhere=False, backwards=True) for r in rules]
 
@@ -71,8 +91,10 @@ class Scanner:
                 first = int(starts[text])
                 free = max(free, first)
                 size = self.back[k].longest(memoryview(raw)[free:end][::-1])
-                if not size:
+                tail = self.tails[k].match(raw, end)
+                if not size or not tail:
                     continue
+                size, end = size + len(tail[0]), tail.end()
                 free = end
                 if rule.least and len(self.patterns[k].fullmatch(raw[end - size:end].decode())[rule.group]) < rule.least:
                     continue
@@ -107,8 +129,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets in the ``documents`` table: counts by kind, the spans as text and their digest."""
+    """Secrets in the ``documents`` table: all spans as text, and for the base
+    rules alone the counts by kind and a digest of their spans."""
     found = find_secrets(read_table(spark, base_dir, "documents"))
-    text = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s.kind, s.begin, s.end)), ",")
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.begin, s.end)), ",")
+    base = F.filter("spans", lambda s: s.kind.isin([r.kind for r in BASE_RULES]))
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *[count(r.kind) for r in RULES], F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))
+    return found.select("doc_id", *[count(r.kind) for r in BASE_RULES], F.sha2(text(base), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
