@@ -34,7 +34,7 @@ def whole(kept, docs) -> list:
     return sorted([(r.doc_id, r.text) for r in rows], key=repr)
 
 
-def test_languages_that_were_not_learned_go(spark):
+def test_texts_without_letters_go(spark):
     # Made-up languages: each has its own syllables.
     syllables = {"aa": ["lo", "mi", "tar"], "bb": ["schu", "zen", "ik"]}
     text = lambda i, parts: "".join(random.Random(i).choices([*parts, " "], k=90))
