@@ -13,11 +13,12 @@ from pyspark.sql import SparkSession
 
 from tillflow.plans import (
     approximate, audits, corrections, dashboards, events, incremental, loading, market_basket, monitoring,
-    normalizing, staging, streams,
+    normalizing, retries, staging, streams,
 )
+from tillflow.plans import jobs as job_plans
 
 MODULES = [normalizing, staging, loading, incremental, events, dashboards, audits, approximate,
-           market_basket, streams, monitoring, corrections]
+           market_basket, streams, monitoring, corrections, job_plans, retries]
 
 
 def jobs() -> dict[str, object]:
@@ -27,8 +28,8 @@ def jobs() -> dict[str, object]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "base_dir"] and all(p.default is not p.empty for p in params[2:]):
                 found[name] = fn
     return found
 
