@@ -143,9 +143,10 @@ def warehouse_products(sales: DataFrame) -> DataFrame:
     return normalize_products(sales, max_name_bytes=MAX_TEXT_BYTES)
 
 
-def normalized_rows(sales: DataFrame, legacy: bool = True, products: bool = True) -> DataFrame:
+def normalized_rows(sales: DataFrame, legacy: bool = True, products: bool = True,
+                    price_texts: bool = False) -> DataFrame:
     """All three datasets of every upload from one pass over the sales; without
-    ``products`` only the baskets and transactions.
+    ``products`` only the baskets and transactions. ``price_text`` is null unless asked for.
 
     Each sale line yields one transaction row, and each of its priced items
     one product row and one basket row (a single generator, with the product
@@ -192,7 +193,7 @@ def normalized_rows(sales: DataFrame, legacy: bool = True, products: bool = True
              order_time=F.col("order_time"), total_price=F.col("total_price"),
              payment_method=F.col("payment_method"))
     prod = row("products", product_id=F.col("product_id"), product_name=F.col("product_name"),
-               product_price=F.col("product_price"), price_text=F.col("price_text"))
+               product_price=F.col("product_price"), price_text=F.col("price_text") if price_texts else none_s)
     bask = row("baskets", order_id=F.col("order_id"), product_id=F.col("product_id"))
     typed = keyed.select(
         "upload_id", "line_no",
@@ -201,7 +202,7 @@ def normalized_rows(sales: DataFrame, legacy: bool = True, products: bool = True
     keys = ["upload_id", "data_type", "product_id", "product_name", "product_price", "order_id",
             "branch_name", "order_time", "total_price", "payment_method"]
     agg = typed.groupBy(*keys, "price_text").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line"))
-    if products:
+    if price_texts:
         # Its keys begin with those of the window below, so both share one exchange and one sort.
         same = Window.partitionBy("upload_id", "order_id", *keys[1:5]).orderBy("price_text")
         agg = agg.withColumn("text_no", F.row_number().over(same)).where("text_no = 1 OR data_type <> 'products'")
