@@ -12,13 +12,13 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tillflow.plans import (
-    approximate, audits, corrections, dashboards, events, incremental, loading, market_basket, monitoring,
-    normalizing, retries, staging, streams,
+    approximate, archives, audits, corrections, dashboards, events, incremental, loading, market_basket, monitoring,
+    normalizing, retries, staging, streams, summaries,
 )
 from tillflow.plans import jobs as job_plans
 
 MODULES = [normalizing, staging, loading, incremental, events, dashboards, audits, approximate,
-           market_basket, streams, monitoring, corrections, job_plans, retries]
+           market_basket, streams, monitoring, corrections, job_plans, retries, archives, summaries]
 
 
 def jobs() -> dict[str, object]:
