@@ -13,12 +13,12 @@ from pyspark.sql import SparkSession
 
 from tillflow.plans import (
     approximate, archives, audits, corrections, dashboards, events, incremental, loading, market_basket, monitoring,
-    normalizing, retries, staging, streams, summaries,
+    normalizing, overlaps, retries, staging, streams, summaries,
 )
 from tillflow.plans import jobs as job_plans
 
 MODULES = [normalizing, staging, loading, incremental, events, dashboards, audits, approximate,
-           market_basket, streams, monitoring, corrections, job_plans, retries, archives, summaries]
+           market_basket, streams, monitoring, corrections, job_plans, retries, archives, summaries, overlaps]
 
 
 def jobs() -> dict[str, object]:

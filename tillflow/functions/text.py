@@ -61,6 +61,15 @@ def item_price_text(col: Column | str) -> Column:
     )
 
 
+# Unicode white space plus the ASCII separators U+001C..U+001F.
+_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+
+
+def without_edge_space(col: Column | str) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+
+
 def utf8_bytes(col: Column | str) -> Column:
     return F.octet_length(_c(col))
 
