@@ -8,13 +8,11 @@
 Spark has no 256-bit integer type and ``conv`` stops at 64 bits, so the
 product key is computed in two tiers, both exact:
 
-1. Fast path. With T the top 64 bits of the digest, the number lies in
-   [T * 2^192, (T + 1) * 2^192). Scaled by 10^-57 these bounds are
-   T * c and (T + 1) * c with c = 2^192 / 10^57, which DECIMAL(38, 16)
-   arithmetic evaluates to within 10^-16. If both bounds, widened by
-   10^-15, have integer parts with the same length (at least ten digits)
-   and the same first ten digits, those digits are the key.
-2. Exact path, for the rare digest whose bounds straddle a digit boundary:
+1. Fast path. The top 60 bits of the digest, as a double, are scaled to a number v
+   with ten digits before the point. Rounding and the bits left out change v by
+   less than 0.00005. If v less and v plus 0.0001 have the same ten digits, those
+   are the key.
+2. Exact path, for the one digest in some thousands that is too near the next number:
    the eight 32-bit words of the digest are folded, most significant
    first, into three base-10^28 limbs held as DECIMAL(38,0). A limb times
    2^32 plus a carry stays below 10^38 and every carry is below 2^32, so
@@ -32,9 +30,9 @@ from pyspark.sql import functions as F
 _WORD = 2**32          # radix of one digest word
 _LIMB = 10**28         # radix of one decimal limb
 _LIMB_DIGITS = 28
-# 2^192 / 10^57, truncated to 37 decimal places.
-_SCALE = "6.2771017353866807638357894232076664161"
-_MARGIN = "0.000000000000001"
+# 2^196 / 10^68: takes the top 60 bits to ten digits, or fewer where the whole number is shorter.
+_SCALE = 2**196 / 10**68
+_MARGIN = 1e-4
 
 _EXACT_SQL = f"""
 aggregate(
@@ -48,13 +46,7 @@ aggregate(
       transform(acc, x -> lpad(CAST(x AS STRING), {_LIMB_DIGITS}, '0')), '')), 1, 10))
 """
 
-_FAST_SQL = f"""
-named_struct(
-  'lo', CAST(floor(CAST(conv(substr({{h}}, 1, 16), 16, 10) AS DECIMAL(20,0))
-                   * CAST({_SCALE} AS DECIMAL(38,37)) - {_MARGIN}) AS STRING),
-  'hi', CAST(floor((CAST(conv(substr({{h}}, 1, 16), 16, 10) AS DECIMAL(20,0)) + 1)
-                   * CAST({_SCALE} AS DECIMAL(38,37)) + {_MARGIN}) AS STRING))
-"""
+_TOP_SQL = f"CAST(CAST(conv(substr({{h}}, 1, 15), 16, 10) AS BIGINT) AS DOUBLE) * {_SCALE!r}D"
 
 
 def order_key(order_time: str = "order_time", branch_name: str = "branch_name") -> Column:
@@ -77,17 +69,14 @@ def product_key(item: str) -> Column:
     ``item`` names a string column; the result is null where it is null.
     """
     h = f"sha2(`{item}`, 256)"
-    bounds = F.expr(_FAST_SQL.format(h=h))
-    lo, hi = bounds["lo"], bounds["hi"]
-    settled = (
-        (F.length(lo) >= 10)
-        & (F.length(lo) == F.length(hi))
-        & (F.substring(lo, 1, 10) == F.substring(hi, 1, 10))
-    )
-    # `settled` is the first condition so that the digest and its bounds are
+    top = F.expr(_TOP_SQL.format(h=h))
+    value = top * F.pow(F.lit(10.0), 9 - F.floor(F.log10(top)))
+    lo, hi = F.floor(value - _MARGIN), F.floor(value + _MARGIN)
+    settled = (lo == hi) & (lo >= 10**9) & (lo < 10**10)
+    # `settled` is the first condition so that the digest and its number are
     # shared by common-subexpression elimination and computed once per row.
     return (
-        F.when(settled, F.substring(lo, 1, 10))
+        F.when(settled, lo.cast("string"))
         .when(F.col(item).isNull(), F.lit(None).cast("string"))
         .otherwise(F.expr(_EXACT_SQL.format(h=h)))
     )
