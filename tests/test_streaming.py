@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,33 @@ def test_message_stream_equals_batch_load_across_batches_and_restart(spark, tiny
     _same(got, loading.load_staged_messages(spark, tiny_dir))
 
 
+def test_repeats_are_suppressed_by_stream_state(spark, tmp_path):
+    # Made-up messages: seconds of sending, one file for each batch.
+    start = pd.Timestamp("2022-03-14")
+    batches = [[("a", 0), ("a", 200), ("b", 0)], [("a", 300), ("a", 301)], [("b", 300), ("a", 601), ("a", 602)], [("b", -400), ("b", 301)]]
+    sent = [(body, start + pd.Timedelta(seconds=at)) for batch in batches for body, at in batch]
+    rows = pd.DataFrame({"message_id": range(len(sent)), "sent_at": [at for _, at in sent], "body": [body for body, _ in sent]})
+    for i, batch in enumerate(batches):
+        done = sum(map(len, batches[:i]))
+        path = tmp_path / "in" / f"{i}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        rows.iloc[done:done + len(batch)].to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (time.time() + i, time.time() + i))
+    seen = {}
+    stream = spark.readStream.schema(message_stream.DELIVERED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+
+    def keep(batch, epoch):
+        seen[epoch] = sorted((r.body, int((r.sent_at - start).total_seconds())) for r in batch.collect())
+    writer = (message_stream.deliver_stream(stream).writeStream.foreachBatch(keep).trigger(availableNow=True)
+              .option("checkpointLocation", str(tmp_path / "checkpoint")))
+    query = message_stream.start_with_data_only(spark, writer)
+    query.awaitTermination()
+    # 602 is 301 after the delivery at 301; a late message that repeats none is delivered too.
+    assert [seen[i] for i in range(4)] == [[("a", 0), ("b", 0)], [("a", 301)], [("a", 602)], [("b", -400), ("b", 301)]]
+    states = query.lastProgress["stateOperators"][0]
+    assert states["numRowsTotal"] == 2
+
+
 def test_branch_revenue_stream_matches_sql(spark, small_dir):
     from tests.compare import assert_same
     from tillflow.plans.streams import STREAM_BRANCH_REVENUE_SQL, stream_branch_revenue

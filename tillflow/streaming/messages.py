@@ -1,18 +1,22 @@
 """The load job run continuously over the queue.
 
 Messages are read as a file stream in arrival (sent_at, message_id) order.
-Each micro-batch is deduplicated against the last delivery time of every
-body seen within the previous window (kept as a small state table, pruned
-to the window), then routed and loaded exactly as the batch load job does,
-with rows appended by earlier epochs counted as held.
+Repeats are suppressed by the stream's own state, which holds the last delivery
+of each body. What is delivered is routed and loaded exactly as the batch load job
+does, with rows appended by earlier epochs counted as held.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillflow.operators.dedupe import deliver_messages
 from tillflow.plans.loading import message_loads
 from tillflow.schemas import STAGED_COLUMNS
 from tillflow.streaming.epochs import EpochTables
@@ -30,6 +34,51 @@ APPENDED_SCHEMA = {
 _TYPE = {"products": "products", "basket": "baskets", "transactions": "transactions"}
 
 
+#: How long a body's last delivery is kept, by the clock, after its latest message came in.
+KEEP_SECONDS = 3600
+
+
+def deliver_stream(messages: DataFrame, window_seconds: int = 300, keep_seconds: int = KEEP_SECONDS) -> DataFrame:
+    """The messages of a stream that no delivery of the same body precedes by ``window_seconds`` or less.
+
+    The state is one time for each body. It is dropped once no message of that body has
+    come in for ``keep_seconds``, so it grows with the bodies of that span only. Times of
+    sending alone decide what is a repeat. A stream that lags behind by more than
+    ``keep_seconds`` may deliver a repeat; no message is lost, late ones included.
+    """
+    window = pd.Timedelta(seconds=window_seconds)
+
+    def deliver(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(parts).sort_values(["sent_at", "message_id"])
+        last = pd.Timestamp(state.get[0], unit="us") if state.exists else None
+        kept = []
+        for sent in rows["sent_at"]:
+            kept.append(last is None or abs(sent - last) > window)
+            if kept[-1]:
+                last = sent if last is None else max(sent, last)
+        state.update((int(last.as_unit("us").asm8.astype("int64")),))
+        state.setTimeoutDuration(keep_seconds * 1000)
+        yield rows[kept]
+
+    return messages.select("message_id", "sent_at", "body").groupBy("body").applyInPandasWithState(
+        deliver, DELIVERED_SCHEMA, "last_sent long", "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def start_with_data_only(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query that runs a batch only for new input. Otherwise one with timers
+    by the clock would run empty batches for ever, and a run up to the present never end."""
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return writer.start()  # takes a copy of the settings
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_message_loads(
     spark: SparkSession,
     messages_path: str,
@@ -50,19 +99,10 @@ def run_message_loads(
         tables.create(name, schema)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        msgs = batch.select("message_id", "sent_at", "body").persist()
-        start = msgs.agg(F.min("sent_at")).first()[0]
-        if start is None:
-            msgs.unpersist()
+        tables.write(batch, "delivered", epoch)
+        delivered = tables.of("delivered", epoch)
+        if delivered.isEmpty():
             return
-        # Dedup state: deliveries of earlier epochs within the window.
-        recent = tables.before("delivered", epoch).where(
-            F.col("sent_at") >= F.lit(start) - F.expr(f"INTERVAL {window_seconds} SECONDS"))
-        seeds = recent.select((-F.col("message_id") - 1).alias("message_id"), "sent_at", "body")
-        delivered = deliver_messages(seeds.unionByName(msgs), window_seconds).where(F.col("message_id") >= 0)
-        tables.write(delivered, "delivered", epoch)
-        delivered = tables.all("delivered").where(F.col("message_id") >= 0).join(
-            msgs.select("message_id"), "message_id", "left_semi")
         held = {}
         for target, dt in _TYPE.items():
             keys = STAGED_COLUMNS[dt]
@@ -72,16 +112,16 @@ def run_message_loads(
         for target in ("products", "basket", "transactions"):
             tables.write(out[target], target, epoch)
         tables.write(out["summary"], "summary", epoch)
-        msgs.unpersist()
 
-    query = (
+    messages = (
         spark.readStream.schema(MESSAGES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch or 1000)
-        .parquet(messages_path)
+        .parquet(messages_path))
+    writer = (
+        deliver_stream(messages, window_seconds)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    start_with_data_only(spark, writer).awaitTermination()
     return tables.all("summary")
