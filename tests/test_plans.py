@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillflow.plans import audits, dashboards, incremental, loading, normalizing, staging
+from tillflow.sources.tables import Tables
 
 JOBS = [
     normalizing.clean_sales, normalizing.normalize_basket_compat, normalizing.quarantine_rejects,
@@ -41,3 +42,14 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, tiny_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def _plan(rows) -> str:
+    """The plan before it runs, each step once."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sales_move_once_to_be_split_into_three_datasets(spark, tiny_dir):
+    plan = _plan(staging.legacy_rows(Tables(spark, tiny_dir).till_rows, price_texts=True))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(upload_id")
