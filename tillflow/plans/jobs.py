@@ -91,12 +91,13 @@ def run_direct_load(spark: SparkSession, base_dir: str, warehouse_root: str, loa
         uploads = number_rows(new, "version", "uploaded_at", "upload_id", after=last).checkpoint()
         lines = t.till_rows.join(uploads.select("upload_id"), "upload_id", "left_semi")
         held = {target: warehouse.table(table) for target, table in TARGET_TABLE.items()}
-        offered, appended = incremental.direct_load_plan(lines, uploads, held, materialize=True)
-        appended = appended.join(uploads.select("upload_id", "version"), "upload_id").checkpoint()
+        batches = uploads.select("upload_id", F.col("version").alias("batch"))
+        rows = incremental.stored_load(lines, batches, held)
+        appended = rows.where("appended").withColumnRenamed("batch", "version")
         tables = {table: appended.where(F.col("target") == target) for target, table in TARGET_TABLE.items()}
         warehouse.add(load_id, tables | {
             "rejected_lines": rejected_lines(lines, legacy=True),
-            "upload_counts": incremental.load_counts(uploads, offered, appended),
+            "upload_counts": incremental.load_counts(uploads, rows),
             "versions": uploads,
         }, version=last + uploads.count())
     return warehouse.read("upload_counts", load_id)
