@@ -53,3 +53,10 @@ def test_sales_move_once_to_be_split_into_three_datasets(spark, tiny_dir):
     plan = _plan(staging.legacy_rows(Tables(spark, tiny_dir).till_rows, price_texts=True))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(upload_id")
+
+
+@pytest.mark.parametrize("job", [incremental.new_basket_rows], ids=lambda j: j.__name__)
+def test_basket_rows_move_once_by_order(spark, tiny_dir, job):
+    plan = _plan(job(spark, tiny_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(order_id" in plan
