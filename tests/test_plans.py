@@ -55,7 +55,7 @@ def test_sales_move_once_to_be_split_into_three_datasets(spark, tiny_dir):
     assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(upload_id")
 
 
-@pytest.mark.parametrize("job", [incremental.new_basket_rows], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [incremental.rebuild_basket_from_archive, incremental.new_basket_rows], ids=lambda j: j.__name__)
 def test_basket_rows_move_once_by_order(spark, tiny_dir, job):
     plan = _plan(job(spark, tiny_dir))
     assert plan.count("Exchange hashpartitioning") == 1
