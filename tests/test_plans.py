@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from tillflow.operators import cleaning, positions
 from tillflow.plans import audits, dashboards, incremental, loading, normalizing, staging
 from tillflow.sources.tables import Tables
 
@@ -60,3 +63,18 @@ def test_basket_rows_move_once_by_order(spark, tiny_dir, job):
     plan = _plan(job(spark, tiny_dir))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Exchange hashpartitioning(order_id" in plan
+
+
+@pytest.mark.parametrize("job,key", [
+    (incremental.new_basket_rows, "order_id"),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_tasks_that_split_sales_grow_in_number_not_in_size(spark, tiny_dir, monkeypatch, job, key):
+    monkeypatch.setattr(positions, "SHARE", 50)
+    t = Tables(spark, tiny_dir)
+    rows = t.till_rows.count()
+    if job is incremental.new_basket_rows:
+        rows += t.dw_basket.count()
+    if job is incremental.direct_load_uploads:
+        rows = cleaning.clean_sales(t.till_rows, legacy=True).count() + t.dw_basket.count() + t.dw_transactions.count()
+    assert rows > 50 * spark.sparkContext.defaultParallelism
+    assert re.search(rf"hashpartitioning\({key}#\d+L?, {-(-rows // 50)}\), REPARTITION_BY_NUM", _plan(job(spark, tiny_dir)))
