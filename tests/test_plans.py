@@ -70,6 +70,7 @@ def test_basket_rows_move_once_by_order(spark, tiny_dir, job):
     (incremental.rebuild_basket_from_archive, "order_id"),
     (staging.publish_datasets, "upload_id"),
     (staging.stage_sales_uploads, "upload_id"),
+    (staging.write_staged_csv, "upload_id"),
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_tasks_that_split_sales_grow_in_number_not_in_size(spark, tiny_dir, monkeypatch, job, key):
     monkeypatch.setattr(positions, "SHARE", 50)
