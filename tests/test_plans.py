@@ -71,6 +71,7 @@ def test_basket_rows_move_once_by_order(spark, tiny_dir, job):
     (staging.publish_datasets, "upload_id"),
     (staging.stage_sales_uploads, "upload_id"),
     (staging.write_staged_csv, "upload_id"),
+    (incremental.direct_load_uploads, "order_id"),
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_tasks_that_split_sales_grow_in_number_not_in_size(spark, tiny_dir, monkeypatch, job, key):
     monkeypatch.setattr(positions, "SHARE", 50)
