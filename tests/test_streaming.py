@@ -95,6 +95,13 @@ def test_message_stream_equals_batch_load_across_batches_and_restart(spark, tiny
     _same(got, loading.load_staged_messages(spark, tiny_dir))
 
 
+def test_appended_rows_are_worked_out_once_for_all_tables(spark, tables):
+    held = {"products": tables.dw_products, "baskets": tables.dw_basket, "transactions": tables.dw_transactions}
+    out = loading.message_loads(tables.load_messages, tables.staged_files, held, materialize=True)
+    for target in loading.TARGET_NAMES:
+        assert "Join" not in out[target]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeats_are_suppressed_by_stream_state(spark, tmp_path):
     # Made-up messages: seconds of sending, one file for each batch.
     start = pd.Timestamp("2022-03-14")

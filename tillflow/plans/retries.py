@@ -75,7 +75,7 @@ def run_message_retries(spark: SparkSession, base_dir: str, warehouse_root: str,
     good = routed.drop("tries", "first_try").join(fate.where("loaded"), "message_id")
     order = number_rows(good, "batch", "finished_at", "sent_at", "message_id")
     held = {dt: warehouse.table(table) for dt, table in loading.WAREHOUSE_TABLE.items()}
-    appended = loading.applied_rows(order.select("message_id", "bucket_key", "batch"), t.staged_files, held, materialize=True).checkpoint()
+    appended = loading.applied_rows(order.select("message_id", "bucket_key", "batch"), t.staged_files, held, materialize=True)
 
     counts = appended.groupBy("message_id").agg(F.count("*").alias("rows_appended"))
     reason = (F.when(~F.col("well_formed"), "malformed").when(F.col("target").isNull(), "unrouted")
