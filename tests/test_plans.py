@@ -58,6 +58,18 @@ def test_sales_move_once_to_be_split_into_three_datasets(spark, tiny_dir):
     assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(upload_id")
 
 
+def test_staged_lines_stay_in_their_tasks_when_uploads_are_too_many_to_broadcast(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(positions, "SHARE", 50)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(staging.write_staged_csv(spark, tiny_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin [upload_id" in plan
+    assert not re.search(r"hashpartitioning\(upload_id#\d+L?, data_type", plan)
+
+
 @pytest.mark.parametrize("job", [incremental.rebuild_basket_from_archive, incremental.new_basket_rows], ids=lambda j: j.__name__)
 def test_basket_rows_move_once_by_order(spark, tiny_dir, job):
     plan = _plan(job(spark, tiny_dir))
